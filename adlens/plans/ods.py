@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from adlens.operators.dedupe import latest_per_key
 from adlens.operators.enrich import ip_enrich
-from adlens.schemas import ODS_COLUMNS, RAW_COLUMNS
+from adlens.schemas import LINEAGE_FIELDS, ODS_COLUMNS, ODS_FIELDS, RAW_COLUMNS, struct_type
 from adlens.sources import landed
 
 ODS_KEY = ["dt", "uuid"]
 ODS_RESULT_COLUMNS = ["dt", "uuid", "ingest_seq", "region", "city", "longitude", "latitude"]
 
+# Stored layout: lineage (which landed row or log line won), the 91 ODS
+# columns with the enrichment after ``ph``, and the day partition ``dt``.
+STORED_FIELDS = LINEAGE_FIELDS + ODS_FIELDS + [("dt", "string")]
+STORED_SCHEMA = struct_type(STORED_FIELDS)
+
 
 def keyed_rows(events: DataFrame) -> DataFrame:
     """Landed rows that carry a uuid (the rest are rejects)."""
@@ -49,6 +54,13 @@ def ods_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_layout(ods: DataFrame) -> DataFrame:
+    """ODS rows in the stored layout (missing lineage columns become NULL)."""
+    from adlens.operators.conform import conform
+
+    return conform(ods, STORED_FIELDS)
+
+
 def with_unknown(df: DataFrame, cols: tuple[str, ...] = ("region", "city")) -> DataFrame:
     """Replace NULL grouping values by 'unknown' so no event drops out of a report."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit("unknown")) for c in cols})
