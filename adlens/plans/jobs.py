@@ -185,7 +185,7 @@ KEYED_FIELDS = [("uuid", "string"), ("last_dt", "string"), ("ingest_seq", "bigin
 ]
 
 
-def upsert_by_key(current: DataFrame | None, batch: DataFrame, key: str, order: list[str]) -> DataFrame:
+def upsert_by_key(current: DataFrame | None, batch: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """Rows of ``current`` and ``batch`` reduced to the latest per ``key``.
 
     A batch row replaces the stored row with its key as a whole; reapplying a
@@ -193,7 +193,8 @@ def upsert_by_key(current: DataFrame | None, batch: DataFrame, key: str, order:
     the key, planned with a partial limit before the shuffle.
     """
     merged = batch if current is None else current.unionByName(batch)
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
+    keys = [key] if isinstance(key, str) else key
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     return merged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
