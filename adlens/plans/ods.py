@@ -7,6 +7,8 @@ Records without a uuid cannot be keyed and go to the rejects instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +36,23 @@ def null_uuid_rejects(events: DataFrame) -> DataFrame:
     return events.where(F.col("uuid").isNull()).withColumn("reason", F.lit("null_uuid"))
 
 
-def ods_from_events(events: DataFrame, ip_region: DataFrame, ip_geo: DataFrame) -> DataFrame:
+def ods_from_events(
+    events: DataFrame,
+    ip_region: DataFrame,
+    ip_geo: DataFrame,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """ODS rows: ``dt``, ``ingest_seq`` and the 91 ODS columns, one per (dt, uuid).
 
-    Column pruning reaches the scans: a report selecting a few columns reads
-    only those (plus the key columns) from the landed table.
+    ``transform`` is an optional user step applied between the enrichment and
+    the ODS projection (``DataFrame.transform``).  Column pruning reaches the
+    scans: a report selecting a few columns reads only those (plus the key
+    columns) from the landed table.
     """
     latest = latest_per_key(keyed_rows(events), ["batch_day", "uuid"], "ingest_seq")
     enriched = ip_enrich(latest, ip_region, ip_geo)
+    if transform is not None:
+        enriched = enriched.transform(transform)
     return enriched.select(F.col("batch_day").alias("dt"), "ingest_seq", *ODS_COLUMNS)
 
 
