@@ -23,8 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_BITS = 16
-# Exploded range rows we are willing to broadcast (a few tens of MB at most).
-DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
+# Exploded range rows we are willing to broadcast.  A row is a bucket, two
+# bounds and a short payload (about 100 bytes), so the bound keeps the
+# broadcast near 50 MB.  A 40,000-range table covering IPv4 explodes to about
+# 105,000 rows at /16 buckets.
+DEFAULT_BROADCAST_ROW_LIMIT = 500_000
 
 
 def explode_ranges(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,7 +105,10 @@ def test_range_join_bounds_both_strategies(spark, limit):
 
 
 def test_range_join_plan_has_no_nested_loop(spark, sf001):
-    plan = lookups.ip_enrich(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        lookups.ip_enrich(spark, sf001).explain()
+    plan = buf.getvalue()
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "BroadcastHashJoin" in plan
 
