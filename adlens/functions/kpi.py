@@ -48,26 +48,40 @@ KPI_INPUT_COLUMNS = [
 ]
 
 
-def _true(c: Column) -> Column:
-    """NULL-safe predicate: a NULL comparison counts as false."""
-    return F.coalesce(c, F.lit(False))
+# The shared predicates, as SQL text over the ODS columns.
+BILLED_SQL = "iseffective = 1 AND isbilling = 1"
+RTB_SQL = f"adplatformproviderid >= {RTB_PROVIDER_MIN} AND {BILLED_SQL}"
+PAID_SQL = f"{RTB_SQL} AND iswin = 1 AND adorderid > {PAID_ORDER_ABOVE} AND adcreativeid > {PAID_CREATIVE_ABOVE}"
+
+# Row predicate of each count measure.
+MEASURE_PREDICATE_SQL = {
+    "orginal_req_cnt": "requestmode = 1 AND processnode >= 1",
+    "valid_req_cnt": "requestmode = 1 AND processnode >= 2",
+    "ad_req_cnt": "requestmode = 1 AND processnode = 3",
+    "join_rtx_cnt": f"{RTB_SQL} AND isbid = 1 AND adorderid != 0",
+    "success_rtx_cnt": f"{RTB_SQL} AND iswin = 1",
+    "ad_show_cnt": "requestmode = 2 AND iseffective = 1",
+    "ad_click_cnt": "requestmode = 3 AND iseffective = 1",
+    "media_show_cnt": f"requestmode = 2 AND {BILLED_SQL}",
+    "media_click_cnt": f"requestmode = 3 AND {BILLED_SQL}",
+}
+
+
+def _holds(sql: str) -> str:
+    """NULL-safe predicate text: a comparison with NULL counts as false."""
+    return f"coalesce(({sql}), false)"
 
 
 def billed() -> Column:
-    return _true((F.col("iseffective") == 1) & (F.col("isbilling") == 1))
+    return F.expr(_holds(BILLED_SQL))
 
 
 def rtb() -> Column:
-    return _true(F.col("adplatformproviderid") >= RTB_PROVIDER_MIN) & billed()
+    return F.expr(_holds(RTB_SQL))
 
 
 def paid() -> Column:
-    return (
-        rtb()
-        & _true(F.col("iswin") == 1)
-        & _true(F.col("adorderid") > PAID_ORDER_ABOVE)
-        & _true(F.col("adcreativeid") > PAID_CREATIVE_ABOVE)
-    )
+    return F.expr(_holds(PAID_SQL))
 
 
 def price_units(price: str | Column) -> Column:
@@ -76,46 +90,36 @@ def price_units(price: str | Column) -> Column:
     return F.floor(p / PRICE_UNIT).cast("bigint")
 
 
-def _mode(m: int) -> Column:
-    return _true(F.col("requestmode") == m)
-
-
-def _node(cond: Column) -> Column:
-    return _true(cond)
-
-
 def measure_predicates() -> dict[str, Column]:
-    """Row predicates of the nine count measures."""
-    node = F.col("processnode")
-    effective = _true(F.col("iseffective") == 1)
-    return {
-        "orginal_req_cnt": _mode(1) & _node(node >= 1),
-        "valid_req_cnt": _mode(1) & _node(node >= 2),
-        "ad_req_cnt": _mode(1) & _node(node == 3),
-        "join_rtx_cnt": rtb() & _true(F.col("isbid") == 1) & _true(F.col("adorderid") != 0),
-        "success_rtx_cnt": rtb() & _true(F.col("iswin") == 1),
-        "ad_show_cnt": _mode(2) & effective,
-        "ad_click_cnt": _mode(3) & effective,
-        "media_show_cnt": _mode(2) & billed(),
-        "media_click_cnt": _mode(3) & billed(),
-    }
+    """Row predicates of the nine count measures (NULL-safe)."""
+    return {name: F.expr(_holds(sql)) for name, sql in MEASURE_PREDICATE_SQL.items()}
 
 
-def paid_amount(price: str) -> Column:
+def paid_amount_sql(price: str) -> str:
     """Per-row spend contribution: floored units for a PAID row, else 0.
 
     A PAID row with a NULL price gives NULL, which ``sum`` skips, so a group's
     total is NULL only when all its rows are PAID with a NULL price.
     """
-    return F.when(paid(), price_units(price)).otherwise(F.lit(0).cast("bigint"))
+    return (
+        f"CASE WHEN {_holds(PAID_SQL)} THEN CAST(floor({price} / {PRICE_UNIT}) AS BIGINT) "
+        "ELSE CAST(0 AS BIGINT) END"
+    )
+
+
+def paid_amount(price: str) -> Column:
+    return F.expr(paid_amount_sql(price))
 
 
 def kpi_measures() -> list[Column]:
-    """The eleven aggregate expressions, aliased with their report names."""
-    preds = measure_predicates()
-    aggs = [F.count_if(preds[name]).alias(name) for name in COUNT_MEASURES]
-    aggs.append(F.sum(paid_amount("winprice")).alias("dsp_pay_money"))
-    aggs.append(F.sum(paid_amount("adpayment")).alias("dsp_cost_money"))
+    """The eleven aggregate expressions, aliased with their report names.
+
+    Each measure is one SQL expression, so building them costs one call into
+    the JVM per measure.
+    """
+    aggs = [F.expr(f"count_if({_holds(sql)})").alias(name) for name, sql in MEASURE_PREDICATE_SQL.items()]
+    aggs.append(F.expr(f"sum({paid_amount_sql('winprice')})").alias("dsp_pay_money"))
+    aggs.append(F.expr(f"sum({paid_amount_sql('adpayment')})").alias("dsp_cost_money"))
     return aggs
 
 

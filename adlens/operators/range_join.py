@@ -51,14 +51,45 @@ def explode_ranges(
     )
 
 
+# Exploded sizes already measured, keyed by the range plan and the identity
+# (path, length, modification time) of the files it reads.
+_measured: dict[tuple, int] = {}
+
+
+def _file_identity(df: DataFrame) -> tuple | None:
+    files = df.inputFiles()
+    if not files:
+        return None
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    ident = []
+    for f in sorted(files):
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        ident.append((f, st.getLen(), st.getModificationTime()))
+    return tuple(ident)
+
+
 def exploded_row_count(ranges: DataFrame, start: str, end: str, bucket_bits: int = DEFAULT_BUCKET_BITS) -> int:
-    """Rows ``explode_ranges`` would produce; a tiny job over the range table."""
+    """Rows ``explode_ranges`` would produce; a tiny job over the range table.
+
+    For ranges read from files the answer is remembered per plan and file
+    identity, so a range table checked once is not scanned again until its
+    files or the plan over them change.
+    """
+    files = _file_identity(ranges)
+    key = None if files is None else (ranges.semanticHash(), files, start, end, bucket_bits)
+    if key is not None and key in _measured:
+        return _measured[key]
     n = (
         ranges.where(F.col(start) <= F.col(end))
         .select(F.sum(F.shiftright(F.col(end), bucket_bits) - F.shiftright(F.col(start), bucket_bits) + 1))
         .first()[0]
     )
-    return int(n or 0)
+    n = int(n or 0)
+    if key is not None:
+        _measured[key] = n
+    return n
 
 
 def range_join(

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.device import device_key
-from adlens.functions.kpi import measure_predicates, paid_amount
+from adlens.functions.kpi import KPI_INPUT_COLUMNS, measure_predicates, paid_amount
+from adlens.schemas import DEVICE_ID_COLUMNS
 from adlens.functions.time import day_stamp, day_to_date, parse_event_time
 from adlens.plans.ods import ods_reference_sql, ods_rows, with_unknown
 from adlens.sources import landed
@@ -30,7 +31,7 @@ def city_share_of_region(spark: SparkSession, data_dir: str) -> DataFrame:
     The windows run over the aggregated (dt, region, city) rows, so a
     partition holds a day's cities, never its events.
     """
-    per_city = with_unknown(ods_rows(spark, data_dir)).groupBy("dt", "region", "city").agg(_count().alias("events"))
+    per_city = with_unknown(ods_rows(spark, data_dir, [])).groupBy("dt", "region", "city").agg(_count().alias("events"))
     region_total = F.sum("events").over(Window.partitionBy("dt", "region"))
     day_total = F.sum("events").over(Window.partitionBy("dt"))
     return per_city.select(
@@ -50,7 +51,7 @@ def day_over_day_kpi_change(spark: SparkSession, data_dir: str) -> DataFrame:
     batch day (0 where it had no rows).  The day range is two scalars read
     from the aggregate; the grid is an explode per region, not a cross join.
     """
-    ods = with_unknown(ods_rows(spark, data_dir), ("region",))
+    ods = with_unknown(ods_rows(spark, data_dir, KPI_INPUT_COLUMNS), ("region",))
     preds = measure_predicates()
     daily = ods.groupBy("region", "dt").agg(
         _count().alias("events"),
@@ -89,7 +90,7 @@ def day_over_day_kpi_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean position and coordinate coverage of each region and city's events."""
-    ods = with_unknown(ods_rows(spark, data_dir))
+    ods = with_unknown(ods_rows(spark, data_dir, []))
     located = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
     return ods.groupBy("region", "city").agg(
         _count().alias("events"),
@@ -113,7 +114,8 @@ def _distinct_device_counts(df: DataFrame, keys: list[str], name: str) -> DataFr
 
 def geo_grid_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, clicks and distinct devices per one-degree grid cell."""
-    ods = ods_rows(spark, data_dir).where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    ods = ods_rows(spark, data_dir, ["requestmode", "imei", "idfa", "androidid"])
+    ods = ods.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     cells = ods.withColumns(
         {"cell_lon": F.floor("longitude").cast("int"), "cell_lat": F.floor("latitude").cast("int")}
     )
@@ -129,7 +131,8 @@ def geo_grid_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_price_histogram(spark: SparkSession, data_dir: str, width: int = 500) -> DataFrame:
     """Bids, wins and mean win price per day and bid-price bucket."""
-    ods = ods_rows(spark, data_dir).where((F.col("isbid") == 1) & F.col("bidprice").isNotNull())
+    ods = ods_rows(spark, data_dir, ["isbid", "bidprice", "iswin", "winprice"])
+    ods = ods.where((F.col("isbid") == 1) & F.col("bidprice").isNotNull())
     bucket = (F.floor(F.col("bidprice") / width) * width).cast("bigint")
     won = F.col("iswin") == 1
     agg = ods.groupBy("dt", bucket.alias("bucket")).agg(
@@ -142,7 +145,8 @@ def bid_price_histogram(spark: SparkSession, data_dir: str, width: int = 500) ->
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ad session: events, impressions, clicks, time span, billed click."""
-    ods = ods_rows(spark, data_dir).where(F.col("sessionid").isNotNull())
+    ods = ods_rows(spark, data_dir, ["sessionid", "requestmode", "requestdate", "iseffective", "isbilling"])
+    ods = ods.where(F.col("sessionid").isNotNull())
     ts = parse_event_time("requestdate")
     billed_click = F.coalesce(
         (F.col("requestmode") == 3) & (F.col("iseffective") == 1) & (F.col("isbilling") == 1), F.lit(False)
@@ -159,7 +163,8 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known user and day: events, apps, valid clicks, regions and spend."""
-    ods = ods_rows(spark, data_dir).where(F.col("userid").isNotNull() & (F.length("userid") > 0))
+    ods = ods_rows(spark, data_dir, KPI_INPUT_COLUMNS + ["userid", "appid"])
+    ods = ods.where(F.col("userid").isNotNull() & (F.length("userid") > 0))
     return ods.groupBy("dt", "userid").agg(
         _count().alias("events"),
         F.count_distinct("appid").alias("apps"),
@@ -194,7 +199,7 @@ def exact_median_per_group(counts: DataFrame, group: str, value: str) -> DataFra
 
 def suspicious_ip_traffic(spark: SparkSession, data_dir: str, factor: float = 50, floor_events: int = 100) -> DataFrame:
     """IPs whose daily events are far above the day's median IP."""
-    ods = ods_rows(spark, data_dir).where(F.col("ip").isNotNull())
+    ods = ods_rows(spark, data_dir, ["imei", "idfa", "androidid"]).where(F.col("ip").isNotNull())
     per_ip = ods.groupBy("dt", "ip").agg(_count().alias("events"))
     medians = exact_median_per_group(per_ip, "dt", "events").withColumnRenamed("median", "median_events")
     flagged = per_ip.join(F.broadcast(medians), "dt").where(
@@ -212,7 +217,7 @@ def suspicious_ip_traffic(spark: SparkSession, data_dir: str, factor: float = 50
 
 
 def _device_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    ods = with_unknown(ods_rows(spark, data_dir))
+    ods = with_unknown(ods_rows(spark, data_dir, DEVICE_ID_COLUMNS))
     return ods.select("region", "city", device_key().alias("device_key")).where(F.col("device_key").isNotNull())
 
 
@@ -240,7 +245,7 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
 
 def win_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the win price per region."""
-    ods = with_unknown(ods_rows(spark, data_dir), ("region",)).where(
+    ods = with_unknown(ods_rows(spark, data_dir, ["iswin", "winprice"]), ("region",)).where(
         (F.col("iswin") == 1) & F.col("winprice").isNotNull()
     )
     q = F.percentile_approx("winprice", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
@@ -267,7 +272,7 @@ def win_rate_anomaly(spark: SparkSession, data_dir: str, z_limit: float = 3.0, m
     per day, so bounded by the number of days) are gathered beside each day to
     take the mean and population deviation of the other days exactly.
     """
-    ods = with_unknown(ods_rows(spark, data_dir), ("region",))
+    ods = with_unknown(ods_rows(spark, data_dir, KPI_INPUT_COLUMNS), ("region",))
     preds = measure_predicates()
     daily = ods.groupBy("region", "dt").agg(
         F.count_if(preds["join_rtx_cnt"]).alias("j"), F.count_if(preds["success_rtx_cnt"]).alias("s")

@@ -41,27 +41,35 @@ def ods_from_events(
     ip_region: DataFrame,
     ip_geo: DataFrame,
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """ODS rows: ``dt``, ``ingest_seq`` and the 91 ODS columns, one per (dt, uuid).
 
-    ``transform`` is an optional user step applied between the enrichment and
-    the ODS projection (``DataFrame.transform``).  Column pruning reaches the
-    scans: a report selecting a few columns reads only those (plus the key
-    columns) from the landed table.
+    ``columns`` narrows the rows to the ODS columns a caller needs (the key,
+    ``ip`` and lineage are always kept), which keeps plans small; Catalyst
+    prunes the scan to the same columns either way.  ``transform`` is an
+    optional user step applied between the enrichment and the ODS projection
+    (``DataFrame.transform``).
     """
+    if columns is not None:
+        wanted = set(columns) | {"uuid", "ip"}
+        events = events.select("ingest_seq", "batch_day", *[c for c in RAW_COLUMNS if c in wanted])
     latest = latest_per_key(keyed_rows(events), ["batch_day", "uuid"], "ingest_seq")
     enriched = ip_enrich(latest, ip_region, ip_geo)
     if transform is not None:
         enriched = enriched.transform(transform)
-    return enriched.select(F.col("batch_day").alias("dt"), "ingest_seq", *ODS_COLUMNS)
+    present = set(enriched.columns)
+    return enriched.select(F.col("batch_day").alias("dt"), "ingest_seq", *[c for c in ODS_COLUMNS if c in present])
 
 
-def ods_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ODS rows built from the typed landed log of ``data_dir``."""
+def ods_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """ODS rows built from the typed landed log of ``data_dir`` (optionally
+    narrowed to ``columns``)."""
     return ods_from_events(
         landed.ad_events(spark, data_dir),
         landed.ip_region(spark, data_dir),
         landed.ip_geo(spark, data_dir),
+        columns=columns,
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.kpi import (
+    KPI_INPUT_COLUMNS,
     MEASURES,
     RATES,
     kpi_measures,
@@ -53,22 +54,22 @@ def region_city_counts(ods: DataFrame) -> DataFrame:
 
 def ads_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship KPI report per region and city over all ODS rows."""
-    return region_kpis(ods_rows(spark, data_dir))
+    return region_kpis(ods_rows(spark, data_dir, KPI_INPUT_COLUMNS))
 
 
 def kpi_report_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI measures per region and city with no group filter."""
-    return kpi_aggregate(with_unknown(ods_rows(spark, data_dir)), ["region", "city"])
+    return kpi_aggregate(with_unknown(ods_rows(spark, data_dir, KPI_INPUT_COLUMNS)), ["region", "city"])
 
 
 def region_city_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per region and city over every day."""
-    return region_city_counts(ods_rows(spark, data_dir))
+    return region_city_counts(ods_rows(spark, data_dir, []))
 
 
 def hourly_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI measures per batch day and event hour (NULL hour is its own group)."""
-    return kpi_with_rates(ods_rows(spark, data_dir), ["dt", "reqhour"])
+    return kpi_with_rates(ods_rows(spark, data_dir, KPI_INPUT_COLUMNS + ["reqhour"]), ["dt", "reqhour"])
 
 
 def app_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,29 +78,29 @@ def app_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``mode(..., deterministic=True)`` picks the most frequent non-NULL name and
     the smallest one on ties; it is a partial aggregate like the measures.
     """
-    ods = ods_rows(spark, data_dir)
+    ods = ods_rows(spark, data_dir, KPI_INPUT_COLUMNS + ["appid", "appname"])
     agg = ods.groupBy("appid").agg(F.mode("appname", True).alias("appname"), *kpi_measures())
     return agg.select("appid", "appname", *MEASURES, *kpi_rates())
 
 
 def adspace_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI measures per ad space type and day."""
-    return kpi_with_rates(ods_rows(spark, data_dir), ["dt", "adspacetype"])
+    return kpi_with_rates(ods_rows(spark, data_dir, KPI_INPUT_COLUMNS + ["adspacetype"]), ["dt", "adspacetype"])
 
 
 def isp_network_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI measures per carrier and network type, text compared exactly."""
-    return kpi_with_rates(ods_rows(spark, data_dir), ["ispname", "networkmannername"])
+    return kpi_with_rates(ods_rows(spark, data_dir, KPI_INPUT_COLUMNS + ["ispname", "networkmannername"]), ["ispname", "networkmannername"])
 
 
 def device_os_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI measures per OS family (client 1 Android, 2 iOS) and device type."""
-    return kpi_with_rates(ods_rows(spark, data_dir), ["client", "devicetype"])
+    return kpi_with_rates(ods_rows(spark, data_dir, KPI_INPUT_COLUMNS + ["client", "devicetype"]), ["client", "devicetype"])
 
 
 def kpi_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI measures per city, per region (subtotal) and in total, in one aggregate."""
-    ods = with_unknown(ods_rows(spark, data_dir))
+    ods = with_unknown(ods_rows(spark, data_dir, KPI_INPUT_COLUMNS))
     agg = ods.rollup("region", "city").agg(F.grouping_id().alias("_gid"), *kpi_measures())
     level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "region").otherwise("total")
     return agg.select(level.alias("level"), "region", "city", *MEASURES, *kpi_rates())
@@ -117,7 +118,7 @@ GROUPING_SETS = {
 def kpi_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI measures over several dimension sets in one pass (one Expand, one shuffle)."""
     dims = ["region", "client", "networkmannername"]
-    ods = with_unknown(ods_rows(spark, data_dir), ("region",))
+    ods = with_unknown(ods_rows(spark, data_dir, KPI_INPUT_COLUMNS + ["client", "networkmannername"]), ("region",))
     sets = [[F.col(c) for c in cols] for cols in GROUPING_SETS.values()]
     agg = ods.groupingSets(sets, *dims).agg(F.grouping_id(*dims).alias("_gid"), *kpi_measures())
     name = None
@@ -131,12 +132,12 @@ def sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI report written as SQL steps, each reading the one before."""
     from adlens.plans.sql_steps import run_kpi_sql_steps
 
-    return run_kpi_sql_steps(spark, ods_rows(spark, data_dir))
+    return run_kpi_sql_steps(spark, ods_rows(spark, data_dir, KPI_INPUT_COLUMNS))
 
 
 def paid_event_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per paid event, win price and payment in whole thousands as the sums use them."""
-    ods = ods_rows(spark, data_dir)
+    ods = ods_rows(spark, data_dir, KPI_INPUT_COLUMNS)
     return ods.where(paid()).select(
         "dt",
         "uuid",
@@ -149,7 +150,7 @@ def paid_event_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advertiser_order_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily paid events and spend per advertiser and order."""
-    ods = ods_rows(spark, data_dir).where(paid())
+    ods = ods_rows(spark, data_dir, KPI_INPUT_COLUMNS + ["advertisersid"]).where(paid())
     return ods.groupBy("dt", "advertisersid", "adorderid").agg(
         F.count(F.lit(1)).alias("paid_events"),
         F.sum(price_units("winprice")).alias("dsp_pay_money"),
@@ -159,7 +160,8 @@ def advertiser_order_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creative_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid impressions, clicks and click-through rate per creative."""
-    ods = ods_rows(spark, data_dir).where((F.col("iseffective") == 1) & F.col("adcreativeid").isNotNull())
+    ods = ods_rows(spark, data_dir, ["iseffective", "adcreativeid", "requestmode"])
+    ods = ods.where((F.col("iseffective") == 1) & F.col("adcreativeid").isNotNull())
     agg = ods.groupBy("adcreativeid").agg(
         F.count_if(F.col("requestmode") == 2).alias("impressions"),
         F.count_if(F.col("requestmode") == 3).alias("clicks"),
@@ -169,7 +171,7 @@ def creative_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_traffic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and day: events by request mode and whether it is RTB traffic."""
-    ods = ods_rows(spark, data_dir)
+    ods = ods_rows(spark, data_dir, ["adplatformproviderid", "requestmode"])
     agg = ods.groupBy("dt", "adplatformproviderid").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("requestmode") == 1).alias("requests"),
