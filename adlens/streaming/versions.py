@@ -51,7 +51,9 @@ def version_deltas(
 ) -> DataFrame:
     """Signed contributions of the latest version of each key.
 
-    ``stream`` must carry a watermark on ``time_col``.  A version whose group
+    A key's rows are scanned batch by batch keeping only the best version, so
+    a key with many copies needs memory for one Arrow batch, not for all its
+    rows.  ``stream`` must carry a watermark on ``time_col``.  A version whose group
     columns are all NULL contributes nothing (it only retracts).  With
     ``drop_late`` a version older than the watermark is ignored.
     """
@@ -61,15 +63,22 @@ def version_deltas(
         if state.hasTimedOut:
             state.remove()
             return
-        batch = pd.concat(list(batches), ignore_index=True)
-        if drop_late:
-            wm = state.getCurrentWatermarkMs()
-            t = pd.to_datetime(batch[time_col])
-            ms = (t - pd.Timestamp(0, tz=t.dt.tz) if t.dt.tz is not None else t - pd.Timestamp(0)).dt.total_seconds() * 1000
-            batch = batch[~(ms < wm)]
+        best = None
+        wm = state.getCurrentWatermarkMs() if drop_late else None
+        for batch in batches:
+            if drop_late:
+                t = pd.to_datetime(batch[time_col])
+                if t.dt.tz is not None:
+                    t = t.dt.tz_convert("UTC").dt.tz_localize(None)
+                ms = (t - pd.Timestamp(0)).dt.total_seconds() * 1000
+                batch = batch[~(ms < wm)]
             if batch.empty:
-                return
-        best = batch.loc[batch[order_col].astype("int64").idxmax()]
+                continue
+            top = batch.loc[batch[order_col].astype("int64").idxmax()]
+            if best is None or int(top[order_col]) > int(best[order_col]):
+                best = top
+        if best is None:
+            return
         seq = int(best[order_col])
         old = state.get if state.exists else None
         if old is not None and seq <= old[0]:
