@@ -43,24 +43,28 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """uuids landed in two or more versions, with the raw fields that changed.
 
-    A field is unchanged when all versions hold the same value (NULL counts as
-    its own value).  ``min``/``max`` and NULL counts decide this per field in
-    one aggregate, with no per-field distinct count.
+    A narrow aggregate over (uuid, ingest_seq, batch_day) finds the resent
+    uuids first; only their rows go through the wide comparison.  A field is
+    unchanged when all versions hold the same value (NULL counts as its own
+    value); ``min``/``max`` and NULL counts decide this per field, so no
+    per-field distinct count is needed.
     """
     ev = keyed_rows(landed.ad_events(spark, data_dir))
-    fields = sorted(c for c in RAW_COLUMNS if c != "uuid")
-    aggs = [
+    versions = ev.groupBy("uuid").agg(
         F.count_distinct("ingest_seq").alias("versions"),
         F.count_distinct("batch_day").alias("days"),
         F.min("ingest_seq").alias("first_seq"),
         F.max("ingest_seq").alias("last_seq"),
-    ]
+    ).where(F.col("versions") >= 2)
+    fields = sorted(c for c in RAW_COLUMNS if c != "uuid")
+    resent = ev.join(versions.select("uuid"), "uuid", "left_semi")
+    aggs = []
     for c in fields:
         differs = (F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))
         aggs.append(F.coalesce(differs, F.lit(False)).alias(f"_chg_{c}"))
-    agg = ev.groupBy("uuid").agg(*aggs).where(F.col("versions") >= 2)
+    changes = resent.groupBy("uuid").agg(*aggs)
     changed = F.filter(F.array(*[F.when(F.col(f"_chg_{c}"), F.lit(c)) for c in fields]), lambda x: x.isNotNull())
-    return agg.select("uuid", "versions", "days", "first_seq", "last_seq", changed.alias("changed"))
+    return versions.join(changes, "uuid").select("uuid", "versions", "days", "first_seq", "last_seq", changed.alias("changed"))
 
 
 def device_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
