@@ -21,17 +21,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 STATE_SCHEMA = "seq long, grp string, vals string"
 
 
-def _val(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v.item() if hasattr(v, "item") else v
-
-
 def delta_schema(group_cols: list[tuple[str, str]], measures: list[str]) -> str:
     cols = [f"`{n}` {t}" for n, t in group_cols] + ["d_rows long"]
     for m in measures:
@@ -59,6 +48,24 @@ def version_deltas(
     """
     group_names = [n for n, _ in group_cols]
 
+    # The step and its helper are closures, shipped to the executors by value:
+    # they need only pandas and json there, not this package.
+    def plain(v):
+        if v is None:
+            return None
+        try:
+            if pd.isna(v):
+                return None
+        except (TypeError, ValueError):
+            pass
+        return v.item() if hasattr(v, "item") else v
+
+    out_cols = group_names + ["d_rows"] + [c for m in measures for c in (f"d_{m}", f"n_{m}")]
+    carried = list(dict.fromkeys([order_col, time_col] + group_names + measures))
+
+    def epoch_ms(ts) -> int:
+        return int(pd.Timestamp(ts).value // 1_000_000)
+
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
@@ -67,49 +74,41 @@ def version_deltas(
         wm = state.getCurrentWatermarkMs() if drop_late else None
         for batch in batches:
             if drop_late:
-                t = pd.to_datetime(batch[time_col])
-                if t.dt.tz is not None:
-                    t = t.dt.tz_convert("UTC").dt.tz_localize(None)
-                ms = (t - pd.Timestamp(0)).dt.total_seconds() * 1000
-                batch = batch[~(ms < wm)]
+                ms = pd.to_datetime(batch[time_col]).astype("int64") // 1_000_000
+                batch = batch[~(ms < wm).to_numpy()]
             if batch.empty:
                 continue
-            top = batch.loc[batch[order_col].astype("int64").idxmax()]
-            if best is None or int(top[order_col]) > int(best[order_col]):
-                best = top
+            i = int(batch[order_col].to_numpy().argmax())
+            if best is None or int(batch[order_col].iat[i]) > best[order_col]:
+                best = {c: plain(batch[c].iat[i]) for c in carried}
+                best[order_col] = int(best[order_col])
         if best is None:
             return
-        seq = int(best[order_col])
+        seq = best[order_col]
         old = state.get if state.exists else None
         if old is not None and seq <= old[0]:
             return
-        rows = []
+        out = {c: [] for c in out_cols}
+
+        def emit(groups, values, sign):
+            for n, g in zip(group_names, groups):
+                out[n].append(g)
+            out["d_rows"].append(sign)
+            for m, x in zip(measures, values):
+                out[f"d_{m}"].append(sign * (x or 0))
+                out[f"n_{m}"].append(sign if x is not None else 0)
+
         if old is not None and old[1] is not None:
-            g = json.loads(old[1])
-            v = json.loads(old[2])
-            row = dict(zip(group_names, g), d_rows=-1)
-            for m, x in zip(measures, v):
-                row[f"d_{m}"] = -(x or 0)
-                row[f"n_{m}"] = -1 if x is not None else 0
-            rows.append(row)
-        g_new = [_val(best[c]) for c in group_names]
-        v_new = [_val(best[m]) for m in measures]
-        v_new = [None if x is None else int(x) for x in v_new]
+            emit(json.loads(old[1]), json.loads(old[2]), -1)
+        g_new = [best[c] for c in group_names]
+        v_new = [None if best[m] is None else int(best[m]) for m in measures]
         has_group = any(x is not None for x in g_new)
         if has_group:
-            row = dict(zip(group_names, g_new), d_rows=1)
-            for m, x in zip(measures, v_new):
-                row[f"d_{m}"] = x or 0
-                row[f"n_{m}"] = 1 if x is not None else 0
-            rows.append(row)
+            emit(g_new, v_new, 1)
         state.update((seq, json.dumps(g_new) if has_group else None, json.dumps(v_new)))
-        t = pd.Timestamp(best[time_col])
-        if t.tzinfo is not None:
-            t = t.tz_convert("UTC").tz_localize(None)
-        state.setTimeoutTimestamp(int((t - pd.Timestamp(0)).total_seconds() * 1000) + horizon_ms)
-        if rows:
-            out = pd.DataFrame(rows)
-            yield out[group_names + ["d_rows"] + [c for m in measures for c in (f"d_{m}", f"n_{m}")]]
+        state.setTimeoutTimestamp(epoch_ms(best[time_col]) + horizon_ms)
+        if out["d_rows"]:
+            yield pd.DataFrame(out, columns=out_cols)
 
     cols = list(dict.fromkeys(key_cols + [order_col, time_col] + group_names + measures))
     return stream.select(*cols).groupBy(*key_cols).applyInPandasWithState(
