@@ -295,6 +295,42 @@ def win_rate_anomaly(spark: SparkSession, data_dir: str, z_limit: float = 3.0, m
     )
 
 
+# Day offsets at which device retention is measured.
+RETENTION_OFFSETS = [1, 3, 7]
+
+
+def device_retention(spark: SparkSession, data_dir: str, offsets: list[int] = RETENTION_OFFSETS) -> DataFrame:
+    """Share of each day's devices seen again ``k`` days later, for each offset.
+
+    Devices are the ODS device keys.  Each offset is an equi-join of distinct
+    (device, day) rows on (device, day + k), so every row finds at most one
+    partner; no pairs of a device's days are formed.  ``retained`` and
+    ``retention`` are NULL when day + k lies after the last day of the data.
+    """
+    ods = ods_rows(spark, data_dir, DEVICE_ID_COLUMNS)
+    days = ods.select(device_key().alias("device_key"), day_to_date("dt").alias("day")).where(
+        F.col("device_key").isNotNull()
+    ).distinct()
+    last_day = days.agg(F.max("day")).first()[0]
+    base = days.groupBy("day").agg(F.count(F.lit(1)).alias("devices"))
+    out = None
+    for k in offsets:
+        later = days.select("device_key", F.date_sub("day", k).alias("day"))
+        kept = days.join(later, ["device_key", "day"], "left_semi").groupBy("day").agg(F.count(F.lit(1)).alias("retained"))
+        part = base.join(kept, "day", "left").select(
+            "day", F.lit(k).alias("offset_days"), "devices", F.coalesce("retained", F.lit(0)).alias("retained")
+        )
+        out = part if out is None else out.unionByName(part)
+    observable = F.lit(last_day is not None) & (F.date_add("day", F.col("offset_days")) <= F.lit(last_day))
+    return out.select(
+        day_stamp("day").alias("dt"),
+        "offset_days",
+        "devices",
+        F.when(observable, F.col("retained")).cast("bigint").alias("retained"),
+        F.when(observable, F.col("retained") / F.col("devices")).cast("double").alias("retention"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _UNKNOWN = "coalesce(region, 'unknown') AS region, coalesce(city, 'unknown') AS city"
@@ -402,3 +438,17 @@ s AS (SELECT a.region, a.dt, a.rate, avg(b.rate) AS other_mean, stddev_pop(b.rat
 SELECT region, dt, rate, other_mean, other_sd, (rate - other_mean) / other_sd AS z FROM s
 WHERE n >= 3 AND other_sd > 0 AND abs((rate - other_mean) / other_sd) >= 3
 """)
+
+DEVICE_RETENTION_REFERENCE_SQL = ods_reference_sql(f"""
+, d AS (SELECT DISTINCT {_DEVICE_KEY} AS dk, strptime(dt, '%Y%m%d')::DATE AS day FROM ods),
+d2 AS (SELECT * FROM d WHERE dk IS NOT NULL),
+last AS (SELECT max(day) AS last_day FROM d2),
+offs AS (SELECT unnest([1, 3, 7]) AS k),
+base AS (SELECT day, count(*) AS devices FROM d2 GROUP BY day),
+kept AS (SELECT a.day, k, count(*) AS retained FROM d2 a JOIN offs ON true
+         JOIN d2 b ON a.dk = b.dk AND b.day = a.day + k GROUP BY a.day, k)
+SELECT strftime(base.day, '%Y%m%d') AS dt, CAST(offs.k AS INTEGER) AS offset_days, devices,
+       CASE WHEN base.day + offs.k <= last_day THEN coalesce(retained, 0) END AS retained,
+       CASE WHEN base.day + offs.k <= last_day THEN CAST(coalesce(retained, 0) AS DOUBLE) / devices END AS retention
+FROM base CROSS JOIN offs CROSS JOIN last LEFT JOIN kept ON kept.day = base.day AND kept.k = offs.k
+""")

@@ -21,6 +21,7 @@ CASES = [
     (a.suspicious_ip_traffic, a.SUSPICIOUS_IP_TRAFFIC_REFERENCE_SQL),
     (a.exact_distinct_devices_per_city, a.EXACT_DISTINCT_DEVICES_PER_CITY_REFERENCE_SQL),
     (a.win_rate_anomaly, a.WIN_RATE_ANOMALY_REFERENCE_SQL),
+    (a.device_retention, a.DEVICE_RETENTION_REFERENCE_SQL),
 ]
 
 
