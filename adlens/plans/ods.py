@@ -85,8 +85,6 @@ def with_unknown(df: DataFrame, cols: tuple[str, ...] = ("region", "city")) -> D
     return df.withColumns({c: F.coalesce(F.col(c), F.lit("unknown")) for c in cols})
 
 
-__all__ = ["ods_from_events", "ods_rows", "with_unknown", "keyed_rows", "null_uuid_rejects", "RAW_COLUMNS"]
-
 
 # DuckDB reference SQL for the ODS rows, used by tests as a common table
 # expression named ``ods``: the same rules written independently with a plain

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from adlens.functions.kpi import (
     KPI_INPUT_COLUMNS,
     MEASURES,
-    RATES,
     kpi_measures,
     kpi_nonzero,
     kpi_rates,
