@@ -13,10 +13,11 @@ from adlens.functions.time import day_stamp, day_to_date, parse_event_time
 from adlens.plans.ods import ods_reference_sql, ods_rows, with_unknown
 from adlens.sources import landed
 
-# Relative standard deviation asked of HyperLogLog++ distinct counts.  At
-# 0.005 the sketch uses 2^16 registers (64 KB) per group; a 3% bound is about
-# seven standard errors, and small groups are counted exactly.
-APPROX_DISTINCT_RSD = 0.005
+# Size of the HyperLogLog sketches (log2 of the register count).  At 16 the
+# relative standard error is about 0.4%, so a 3% bound is about seven standard
+# errors; small groups stay in the sketch's exact list mode.  Sketches are a
+# few tens of KB per group and merge across days with ``hll_union_agg``.
+HLL_LG_CONFIG_K = 16
 # Rank accuracy of percentile_approx: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
@@ -227,9 +228,9 @@ def exact_distinct_devices_per_city(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_distinct_devices_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct devices per region and city from a fixed-size HyperLogLog++ sketch."""
+    """Distinct devices per region and city from a fixed-size HyperLogLog sketch."""
     return _device_rows(spark, data_dir).groupBy("region", "city").agg(
-        F.approx_count_distinct("device_key", APPROX_DISTINCT_RSD).alias("devices_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("device_key", HLL_LG_CONFIG_K)).alias("devices_approx")
     )
 
 
@@ -238,8 +239,8 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
     ev = landed.ad_events(spark, data_dir)
     user = F.when(F.length("userid") > 0, F.col("userid"))
     return ev.groupBy("batch_day").agg(
-        F.approx_count_distinct(user, APPROX_DISTINCT_RSD).alias("users_approx"),
-        F.approx_count_distinct(device_key(), APPROX_DISTINCT_RSD).alias("devices_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, HLL_LG_CONFIG_K)).alias("users_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(device_key(), HLL_LG_CONFIG_K)).alias("devices_approx"),
     )
 
 
