@@ -54,3 +54,24 @@ def test_flagship_plan_shape(spark, sf0001):
         assert f"{unused}:" not in schema, schema
     assert "IsNotNull(uuid)" in text
     assert "WindowGroupLimit" in text  # map-side top-1 per key before the shuffle
+
+
+def test_range_join_large_table_path_plan(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from adlens.functions.ip import ipv4_to_long
+    from adlens.operators.enrich import region_ranges
+    from adlens.operators.range_join import range_join
+    from adlens.sources import landed
+
+    events = landed.ad_events(spark, sf0001).select("ip").withColumn("ip_num", ipv4_to_long("ip"))
+    ranges = region_ranges(landed.ip_region(spark, sf0001))
+    joined = range_join(events, "ip_num", ranges, ["region"], broadcast_row_limit=0)
+    plan = _plan(joined)
+    for bad in NO_LOOPS + NO_PYTHON:
+        assert bad not in plan, bad
+    assert "HashAggregate" in plan  # distinct keys are collapsed before the shuffle join
+    assert joined.count() == events.count()
+    assert joined.where(F.col("ip_num").isNotNull() & F.col("region").isNull()).count() == (
+        range_join(events, "ip_num", ranges, ["region"]).where(F.col("ip_num").isNotNull() & F.col("region").isNull()).count()
+    )
