@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import main_text, sharding, toxicity, web_archive
+from adlens.llm import (
+    curve_packing,
+    fingerprints,
+    main_text,
+    positional_index,
+    secret_scan,
+    sharding,
+    toxicity,
+    web_archive,
+)
 from adlens.llm.storage import read_table
 from adlens.session import new_work_dir
 
@@ -41,3 +52,55 @@ def web_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, and its shard once one more is added."""
     return sharding.place_documents(read_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document packed into training sequences of 4096 tokens, a row for each piece."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = curve_packing.pack(read_table(spark, data_dir, "documents"), tokenizer)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat passages of the benchmark, and of which items."""
+    found = positional_index.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy, with their likeness."""
+    return fingerprints.fingerprint_edits(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, and all spans."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    names = F.array(*[F.lit(k) for k in secret_scan.KINDS])
+
+    def kind(name: str) -> Column:
+        wanted = secret_scan.KINDS.index(name)
+        return F.size(F.filter("secrets", lambda s: s["kind"] == wanted)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.KINDS.index("entropy"))
+    return found.select(
+        "doc_id",
+        kind("assign").alias("n_assign"),
+        kind("access").alias("n_access"),
+        kind("hex").alias("n_hex"),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
