@@ -11,9 +11,11 @@ from adlens.llm import (
     curve_packing,
     fingerprints,
     main_text,
+    ngram_join,
     positional_index,
     secret_scan,
     sharding,
+    suffix_dedup,
     toxicity,
     web_archive,
 )
@@ -104,3 +106,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 85 % of their four-word shingles."""
+    return ngram_join.link_documents(read_table(spark, data_dir, "documents"), n=4, percent=85)
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove strings of 50 bytes that a document with a smaller id already has."""
+    kept = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -95,15 +95,18 @@ def _is_random(value: Column) -> Column:
     return ~value.rlike(ALLOWED) & (highest_entropy(value) >= bound)
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
-    """Add ``secrets`` to each document: the spans of its column ``text``, in order.
+def find_secrets(documents: DataFrame, name: str = "secrets") -> DataFrame:
+    """Add ``name`` to each document: the spans of secrets in its column ``text``, in order.
 
     Strings of high entropy count where no known form lies. A null text has no secrets. A
     column of that name is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     assigned = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(1))
-    long_enough = lambda span, i: F.length(F.element_at(assigned, i + 1)) >= ASSIGNED_LENGTH
+
+    def long_enough(_: Column, i: Column) -> Column:
+        return F.length(F.element_at(assigned, i + 1)) >= ASSIGNED_LENGTH
+
     known = F.concat(_spans(text, ASSIGN, "assign", long_enough), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
     random = _spans(text, CANDIDATE, "entropy")
 
@@ -113,9 +116,9 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     def suspicious(span: Column) -> Column:
         return apart(span) & _is_random(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
 
-    marked = documents.drop("secrets").withColumns({"_known": known, "_random": random})
+    marked = documents.drop(name).withColumns({"_known": known, "_random": random})
     added = F.when(F.size("_random") > 0, F.filter("_random", suspicious)).otherwise(F.col("_random"))
-    return marked.withColumn("secrets", F.array_sort(F.concat("_known", added))).drop("_known", "_random")
+    return marked.withColumn(name, F.array_sort(F.concat("_known", added))).drop("_known", "_random")
 
 
 def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
@@ -132,8 +135,8 @@ def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
 
     clean = F.aggregate(
-        "secrets", start, cut, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+        "_secrets", start, cut, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
     )
-    found = find_secrets(documents)
-    out = found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    found = find_secrets(documents, "_secrets")
+    out = found.withColumn("text", F.when(F.size("_secrets") > 0, clean).otherwise(text)).drop("_secrets")
     return out.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in out.columns else out

@@ -145,26 +145,26 @@ def train(documents: DataFrame, labels: DataFrame, landmarks: int = 96, max_rows
     return ToxicityModel(words, model.whitening, train_machine(x, np.array([r["label"] for r in found])))
 
 
-def score(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) to ``documents``.
+def score(documents: DataFrame, model: ToxicityModel | None, names: tuple[str, str] = ("score", "predicted")) -> DataFrame:
+    """Add a score (0 to 1) and a prediction (1 from 0.5 on) to ``documents``, called ``names``.
 
     A null text is an empty one. Without a model every text scores 0. Columns of these names
     are replaced.
     """
-    kept = documents.drop("score", "predicted")
+    kept = documents.drop(*names)
+    added = {names[0]: F.lit(0.0), names[1]: F.lit(0)}
     if model is None:
-        return kept.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
-    names = kept.columns
+        return kept.withColumns(added)
+    text_at = kept.columns.index("text")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         likeness = Likeness(model.landmarks)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                x = model.features(likeness, [words_of(t) for t in part.column(names.index("text")).to_pylist()])
+                x = model.features(likeness, [words_of(t) for t in part.column(text_at).to_pylist()])
                 scores = 1 / (1 + np.exp(-2 * np.clip(x @ model.weights, -50, 50)))
                 columns = [*part.columns, pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, [*names, "score", "predicted"])
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, *names])
 
-    schema = kept.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema
-    return kept.mapInArrow(judge, schema)
+    return kept.mapInArrow(judge, kept.withColumns(added).schema)
