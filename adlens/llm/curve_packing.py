@@ -9,6 +9,8 @@ full, and the rest of a range is cut into sequences of a power of two, so none n
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +25,9 @@ from adlens.llm.storage import stored
 DIMENSIONS = 3
 BITS = 16  # of each dimension in the key
 #: Words whose ids a worker remembers; longer words are looked up each time.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 450_000
 KNOWN_LENGTH = 64
+SIGNS = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -56,26 +59,45 @@ class WordIds:
     """Token ids of texts, word by word, for tokenizers that never join words across white space."""
 
     def __init__(self, tokenizer: str, end_id: int) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self.end = np.array([end_id], self.kind).tobytes()
-        self.known: dict[str, bytes] = {}
+        self.code = "H" if self.kind.itemsize == 2 else "I"
+        self.end = array(self.code, [end_id]).tobytes()
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def look_up(self, word: str) -> bytes:
+        """The ids of a word. One of small letters a to z is what the model sees of it."""
+        if word.isascii() and word.isalpha() and word.islower():
+            ids = [t.id for t in self.tokenizer.model.tokenize(word)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array(self.code, ids).tobytes()
+
+    def learn(self, words: list[str]) -> None:
+        """Look up new words. Signs at the end of a word are tokens of their own: "end," is "end" and ","."""
+        stems = [w.rstrip(SIGNS) for w in words]
+        stems = [s if s[-1:].isalnum() else w for w, s in zip(words, stems, strict=True)]
+        signs = [w[len(s) :] for w, s in zip(words, stems, strict=True)]
+        stems = [s.lower() if s.isascii() else s for s in stems]
+        self.stems.update((s, self.look_up(s)) for s in {*stems, *signs} - self.stems.keys())
+        ids = self.stems.__getitem__
+        self.words.update(zip(words, map(bytes.__add__, map(ids, stems), map(ids, signs)), strict=True))
+        for stem in {s for s in stems if len(s) > KNOWN_LENGTH}:
+            del self.stems[stem]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text and the end id."""
-        split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in (t or "" for t in texts)]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = list(set().union(*split) - self.known.keys())
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(part, found, strict=True))
-        known = self.known.__getitem__
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        if len(self.words) > KNOWN_WORDS:
+            self.words, self.stems = {}, {}
+        new = list(set().union(*split) - self.words.keys())
+        self.learn(new)
+        known = self.words.__getitem__
         ids = [np.frombuffer(b"".join(map(known, words)) + self.end, self.kind) for words in split]
-        for word in new:
-            if len(word) > KNOWN_LENGTH:
-                del self.known[word]
+        for word in (w for w in new if len(w) > KNOWN_LENGTH):
+            del self.words[word]
         return ids
 
 
