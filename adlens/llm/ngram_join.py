@@ -31,8 +31,8 @@ from adlens.operators.components import connected_components
 COUNTERS = 2**18
 LONGEST = 4  # most shared n-grams that a prefix is made for
 COMPARISON = 5.0  # work of comparing a pair, in entries of an n-gram's list
-#: Ids sent to every executor at most; beyond, documents are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
+#: Pairs of ids sent to every executor at most, 32 MB; beyond, documents are joined by a shuffle.
+BROADCAST_PAIRS = 2_000_000
 
 
 def ngrams(text: str | None, n: int, hashes: WordHashes) -> np.ndarray:
@@ -109,19 +109,24 @@ def _prefixes(documents: DataFrame, n: int, percent: int, frequencies: np.ndarra
 def _alike(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (u, v) whose full sets link."""
     pairs = stored(pairs, "ngram-pairs")
-    ids = stored(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "ngram-compared")
-    few = ids.count() <= BROADCAST_IDS
+    few = pairs.count() <= BROADCAST_PAIRS
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [ngrams(t.as_py(), n, hashes).view(np.int64) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "grams"])
+    def sets(wanted: DataFrame, key: str, name: str) -> DataFrame:
+        """Rows of ``wanted`` with the set of the document that ``key`` names."""
+        ids = wanted.columns
+
+        def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes = WordHashes()
+            for batch in batches:
+                grams = [ngrams(t.as_py(), n, hashes).view(np.int64) for t in batch.column("text")]
+                columns = [batch.column(c) for c in ids]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(grams, pa.list_(pa.int64()))], [*ids, name])
+
+        found = documents.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, F.col("doc_id") == F.col(key))
+        schema = "".join(f"{c} long, " for c in ids) + f"{name} array<long>"
+        return found.select(*ids, "text").mapInArrow(collect, schema)
 
-    compared = documents.select("doc_id", "text").join(F.broadcast(ids) if few else ids, "doc_id")
-    sets = stored(compared.mapInArrow(collect, "doc_id long, grams array<long>"), "ngram-sets")
-    both = pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("grams").alias("a")), "u")
-    both = both.join(sets.select(F.col("doc_id").alias("v"), F.col("grams").alias("b")), "v")
+    both = sets(pairs, "v", "b").join(sets(pairs.select("u").distinct(), "u", "a"), "u")
     common = F.size(F.array_intersect("a", "b"))
     return both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("u", "v")
 
