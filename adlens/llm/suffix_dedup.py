@@ -23,14 +23,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.storage import stored
-
-PERIOD = 31
-#: Each difference from 1 to 30 occurs once between two of these, modulo 31.
-COVER = (1, 5, 11, 24, 25, 27)
+PERIOD = 21
+#: Each difference from 1 to 20 occurs once between two of these, modulo 21.
+COVER = (0, 1, 4, 14, 16)
+#: Bytes of the string inside a suffix's prefix that names its bucket.
+ANCHOR = 20
 #: Bits of the map of repeated samples that every executor gets, 32 MB; more repeats than it
 #: tells apart only send more suffixes to be sorted.
 MAP_BITS = 28
@@ -117,20 +118,18 @@ def _repeated_samples(documents: DataFrame, length: int) -> np.ndarray:
                 continue
             found = np.sort(hasher.of(chunk.text, width)[chunk.samples(width, length)])
             ends = np.searchsorted(found >> np.uint64(64 - bits), np.arange(2**bits + 1))
-            # The bucket tells the top bits; 40 more tell strings apart.
-            rest = (found << np.uint64(bits)) >> np.uint64(24)
-            packed = rest.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-            parts = [packed[a:b].tobytes() for a, b in pairwise(ends)]
+            # The bucket tells the top bits, and 32 more tell its strings apart. Sorted ones have
+            # small steps, which the shuffle compresses once equal bytes lie together.
+            rest = (found << np.uint64(bits) >> np.uint64(32)).astype("<u4")
+            parts = [np.diff(rest[a:b], prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in pairwise(ends)]
             yield pa.RecordBatch.from_arrays([pa.array(range(2**bits), pa.int32()), pa.array(parts, pa.binary())], ["bucket", "samples"])
 
     def rank(bucket: pa.Table) -> pa.Table:
-        packed = np.frombuffer(b"".join(bucket.column("samples").to_pylist()), np.uint8).reshape(-1, 5)
-        wide = np.zeros((len(packed), 8), np.uint8)
-        wide[:, :5] = packed
-        ranked = np.sort(wide.view("<u8").ravel())
+        steps = [np.frombuffer(p, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for p in bucket.column("samples").to_pylist()]
+        ranked = np.sort(np.concatenate([np.cumsum(x, dtype=np.uint32) for x in steps]))
         again = ranked[1:][ranked[1:] == ranked[:-1]]
         marks = np.zeros(2 ** (MAP_BITS - bits), bool)
-        marks[(again >> np.uint64(40 - (MAP_BITS - bits))).astype(np.int64)] = True
+        marks[again >> np.uint32(32 - (MAP_BITS - bits))] = True
         return pa.table({"bucket": bucket.column("bucket")[:1], "marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
 
     found = documents.mapInArrow(sample, "bucket int, samples binary").groupBy("bucket").applyInArrow(rank, "bucket int, marks binary")
@@ -177,8 +176,8 @@ def repeated_runs(documents: DataFrame, length: int = 50) -> DataFrame:
     which may overlap. Earlier is a smaller doc_id; documents without one come last.
     """
     width = length - PERIOD + 1
-    if width < 8:
-        raise ValueError(f"length must be at least {PERIOD + 7}")
+    if width < ANCHOR:
+        raise ValueError(f"length must be at least {PERIOD + ANCHOR - 1}")
     spark = documents.sparkSession
     repeated = spark.sparkContext.broadcast(_repeated_samples(documents, length))
 
@@ -206,8 +205,8 @@ def repeated_runs(documents: DataFrame, length: int = 50) -> DataFrame:
             settled[order] = ids[owner[order]] > ids[earliest]
             rows = []
             for a, b in zip(*_runs(at[settled], owner[settled]), strict=True):
-                rows.append((None, *chunk.keys[chunk.owner[a]], chunk.place[a], b - a + length, None))
-            least = _least_of_next(short, PERIOD)[at].view(np.int64)
+                rows.append((a, *chunk.keys[chunk.owner[a]], chunk.place[a], b - a + length, None))
+            least = _least_of_next(hasher.of(chunk.text, ANCHOR), length - ANCHOR + 1)[at].view(np.int64)
             for a, b in zip(*_runs(at[~settled], owner[~settled], least[~settled]), strict=True):
                 bucket = least[np.searchsorted(at, a)]
                 rows.append((bucket, *chunk.keys[chunk.owner[a]], chunk.place[a], b - a + length, chunk.data[a : b + length]))
@@ -216,6 +215,9 @@ def repeated_runs(documents: DataFrame, length: int = 50) -> DataFrame:
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns: list[list] = [[], [], [], []]
         for batch in batches:
+            settled = pc.is_null(batch.column("piece"))
+            yield batch.filter(settled)
+            batch = batch.filter(pc.invert(settled))
             for held, name in zip(columns, ("doc_id", "text_id", "start", "piece"), strict=True):
                 held += batch.column(name).to_pylist()
         doc_ids, text_ids, places, pieces = columns
@@ -249,9 +251,9 @@ def repeated_runs(documents: DataFrame, length: int = 50) -> DataFrame:
             rows.append((None, doc_ids[k], text_ids[k], places[k] + a - offset[k], b - a + length, None))
         yield _pieces(rows)
 
-    cuts = stored(documents.mapInArrow(cut, PIECE), "suffix-pieces")
-    sorted_ones = cuts.where("piece is not null").repartition("bucket").mapInArrow(sort_bucket, PIECE)
-    return cuts.where("piece is null").unionByName(sorted_ones).select("doc_id", "text_id", "start", "size")
+    # Runs that are settled already are spread over the buckets and pass through.
+    cuts = documents.mapInArrow(cut, PIECE).repartition("bucket")
+    return cuts.mapInArrow(sort_bucket, PIECE).select("doc_id", "text_id", "start", "size")
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -264,7 +266,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_id", F.xxhash64("text"))
-    found = repeated_runs(texts, length).distinct().groupBy("doc_id", "text_id")
+    found = repeated_runs(texts, length).groupBy("doc_id", "text_id")
     runs = found.agg(F.array_sort(F.collect_list(F.struct("start", "size"))).alias("runs"))
     same = texts["doc_id"].eqNullSafe(runs["doc_id"]) & (texts["text_id"] == runs["text_id"])
     joined = texts.join(runs, same, "left").select(texts["doc_id"], "text", "runs")
