@@ -19,7 +19,7 @@ def parse_event_time(text: str | Column) -> Column:
     t = F.col(text) if isinstance(text, str) else text
     part = [F.regexp_extract(t, EVENT_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
     return F.when(
-        t.rlike(EVENT_TIME_PATTERN),
+        t.rlike(EVENT_TIME_PATTERN) & (part[5] < 60),
         F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5]),
     )
 

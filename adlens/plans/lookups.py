@@ -11,6 +11,7 @@ from adlens.operators.enrich import geo_ranges, ip_enrich as enrich_rows, region
 from adlens.operators.ordered import with_previous, with_running_sum
 from adlens.operators.range_join import range_join
 from adlens.sources import landed
+from adlens.sources.json_log import WHITE_SPACE
 
 MAX_IPV4 = 4294967295
 # Ordered buckets of the IPv4 space for order-dependent checks: the top 8 bits.
@@ -139,7 +140,7 @@ def unmatched_ip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ip_class(ip: str = "ip"):
     """Class of an ip text: null, empty, padded, ipv6, valid or malformed."""
     c = F.col(ip)
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    trimmed = F.btrim(c, F.lit(WHITE_SPACE))
     return (
         F.when(c.isNull(), "null")
         .when(F.length(c) == 0, "empty")

@@ -1,55 +1,36 @@
 """The ad KPI report written as SQL text steps over named views.
 
-Step one names the ODS rows, step two aggregates the eleven measures per
-region and city, step three filters the groups and adds the two rates.  Each
-step reads the previous one through a DataFrame parameter of ``spark.sql``,
-so no global temporary view is registered and Catalyst inlines the steps into
-one plan.
+The first step counts and sums per region and city by the rules in ``functions.kpi``; the
+second works out the rates of the places with activity in every stage. A step reads the one
+before it through a DataFrame parameter of ``spark.sql``, so no view is registered and Catalyst
+plans both steps as one query.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Step two: the eleven measures per region and city (NULL places as 'unknown').
-KPI_STEP_SQL = """
-SELECT region, city,
-  count_if(requestmode = 1 AND processnode >= 1) AS orginal_req_cnt,
-  count_if(requestmode = 1 AND processnode >= 2) AS valid_req_cnt,
-  count_if(requestmode = 1 AND processnode = 3) AS ad_req_cnt,
-  count_if(adplatformproviderid >= 100000 AND iseffective = 1 AND isbilling = 1
-           AND isbid = 1 AND adorderid != 0) AS join_rtx_cnt,
-  count_if(adplatformproviderid >= 100000 AND iseffective = 1 AND isbilling = 1
-           AND iswin = 1) AS success_rtx_cnt,
-  count_if(requestmode = 2 AND iseffective = 1) AS ad_show_cnt,
-  count_if(requestmode = 3 AND iseffective = 1) AS ad_click_cnt,
-  count_if(requestmode = 2 AND iseffective = 1 AND isbilling = 1) AS media_show_cnt,
-  count_if(requestmode = 3 AND iseffective = 1 AND isbilling = 1) AS media_click_cnt,
-  sum(CASE WHEN adplatformproviderid >= 100000 AND iseffective = 1 AND isbilling = 1
-                AND iswin = 1 AND adorderid > 20000 AND adcreativeid > 200000
-           THEN CAST(floor(winprice / 1000) AS BIGINT) ELSE 0 END) AS dsp_pay_money,
-  sum(CASE WHEN adplatformproviderid >= 100000 AND iseffective = 1 AND isbilling = 1
-                AND iswin = 1 AND adorderid > 20000 AND adcreativeid > 200000
-           THEN CAST(floor(adpayment / 1000) AS BIGINT) ELSE 0 END) AS dsp_cost_money
-FROM (SELECT * EXCEPT (region, city),
-             coalesce(region, 'unknown') AS region,
-             coalesce(city, 'unknown') AS city
-      FROM {ods_table})
-GROUP BY region, city
+from adlens.functions.kpi import MEASURE_PREDICATE_SQL, paid_amount_sql
+
+_COUNTS = [f"count_if({rule}) AS {name}" for name, rule in MEASURE_PREDICATE_SQL.items()]
+_SUMS = [f"sum({paid_amount_sql('winprice')}) AS dsp_pay_money", f"sum({paid_amount_sql('adpayment')}) AS dsp_cost_money"]
+
+PLACE_TOTALS_SQL = f"""
+SELECT ifnull(region, 'unknown') AS region, ifnull(city, 'unknown') AS city, {", ".join(_COUNTS + _SUMS)}
+FROM {{ods_rows}}
+GROUP BY 1, 2
 """
 
-# Step three: keep groups with bids, wins, valid and billed clicks; add the rates.
-RATE_STEP_SQL = """
-SELECT t.*,
-       t.success_rtx_cnt / t.join_rtx_cnt AS success_rtx_rate,
-       t.media_click_cnt / t.ad_click_cnt AS ad_click_rate
-FROM {kpi_table} t
-WHERE t.success_rtx_cnt != 0 AND t.join_rtx_cnt != 0
-  AND t.media_click_cnt != 0 AND t.ad_click_cnt != 0
+ACTIVE_PLACES_SQL = """
+SELECT *,
+       try_divide(success_rtx_cnt, join_rtx_cnt) AS success_rtx_rate,
+       try_divide(media_click_cnt, ad_click_cnt) AS ad_click_rate
+FROM {place_totals}
+WHERE least(join_rtx_cnt, success_rtx_cnt, ad_click_cnt, media_click_cnt) > 0
 """
 
 
 def run_kpi_sql_steps(spark: SparkSession, ods: DataFrame) -> DataFrame:
     """Run the SQL steps over the given ODS rows."""
-    kpi = spark.sql(KPI_STEP_SQL, ods_table=ods)
-    return spark.sql(RATE_STEP_SQL, kpi_table=kpi)
+    totals = spark.sql(PLACE_TOTALS_SQL, ods_rows=ods)
+    return spark.sql(ACTIVE_PLACES_SQL, place_totals=totals)

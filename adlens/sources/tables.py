@@ -44,6 +44,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _jvm_path(spark, path)
+    return bool(fs.exists(p)) and fs.getFileStatus(p).isDirectory()
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Complete the swaps of a run that stopped between its two renames.
+
+    Old data is moved aside only once the new data is whole in its staging folder. So where
+    old data lies aside and nothing took its place, the staged data belongs there. Writers
+    call this before they read or replace the table at ``path``.
+    """
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    aside = f".{name}._previous-"
+    if not exists(spark, path):
+        for run in (n.removeprefix(aside) for n in _list_names(spark, parent) if n.startswith(aside)):
+            staging = f"{parent}/.{name}._staging-{run}"
+            if exists(spark, staging):
+                _rename(spark, staging, path)
+                return
+    for run in (n.removeprefix("_staging-") for n in _list_names(spark, path) if n.startswith("_staging-")):
+        for day in _list_names(spark, f"{path}/_previous-{run}"):
+            staged = f"{path}/_staging-{run}/{day}"
+            if not exists(spark, f"{path}/{day}") and exists(spark, staged):
+                _rename(spark, staged, f"{path}/{day}")
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     s, fs = _jvm_path(spark, src)
     d, _ = _jvm_path(spark, dst)
@@ -103,6 +130,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the whole table at ``path``, staged and swapped in."""
     spark = df.sparkSession
+    finish_swaps(spark, path)
     rid = run_id()
     parent, name = path.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/.{name}._staging-{rid}"
@@ -142,6 +170,7 @@ def replace_days(
         return []
     from pyspark.sql import functions as F
 
+    finish_swaps(spark, path)
     rid = run_id()
     staging = f"{path}/_staging-{rid}"
     rows = df.where(F.col(partition).isin(days))
