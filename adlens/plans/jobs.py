@@ -339,6 +339,7 @@ def ods_upsert_batch(spark: SparkSession, data_dir: str, day: str | None = None)
 
 def merge_batch_into_days(spark: SparkSession, ods_path: str, batch: DataFrame, days: list[str]) -> None:
     """Replace each day of ``days`` by its stored rows outside the batch plus the batch rows."""
+    tables.finish_swaps(spark, ods_path)
     stored = read_ods_table(spark, ods_path).where(F.col("dt").isin(days))
     kept = stored.join(batch.select("dt", "uuid"), ["dt", "uuid"], "left_anti")
     merged = conform(kept, STORED_FIELDS).unionByName(conform(batch, STORED_FIELDS))
