@@ -6,80 +6,89 @@ the word with the least value is the sample, together with the quantised weight
 was drawn (Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching", 2010).
 Two texts have an equal sample with a chance equal to their generalised Jaccard similarity:
 the sum of the lesser weights of all words over the sum of the greater.
-
-All of it is built-in functions. A draw's value and its sample share one long number, the
-value in front, so the least number is the sample.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from adlens.llm.word_hashes import WordHashes
 
 SAMPLES = 64
-#: Low bits of a draw's number that name its sample; six hexadecimal digits.
+#: Bits that name a draw's sample; six hexadecimal digits.
 SAMPLE_BITS = 24
-_MASK = 2**SAMPLE_BITS - 1
+#: Words whose draws are made at once, so that they fit a processor's cache.
+BLOCK = 256
+_SEEDS = np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _draw(k: int) -> Column:
-    """Draw ``k`` of a word, from its hash ``h`` and the logarithm of its weight ``log_weight``."""
-    first, second = f"xxhash64(h, {2 * k})", f"xxhash64(h, {2 * k + 1})"
+def _mix(bits: np.ndarray) -> np.ndarray:
+    """Other random bits from given ones."""
+    bits = (bits ^ (bits >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return bits ^ (bits >> np.uint64(32))
 
-    def uniform(bits: str, shift: int, width: int) -> str:
-        return f"((shiftrightunsigned({bits}, {shift}) & {2**width - 1}L) + 0.5D) / {2**width}D"
 
-    # A gamma variate of shape 2 is minus the logarithm of a product of two uniform ones.
-    r = f"(-ln({uniform(first, 0, 21)} * {uniform(first, 21, 21)}))"
-    c = f"(-ln({uniform(second, 0, 32)} * {uniform(second, 32, 32)}))"
-    offset = f"({uniform(first, 42, 21)})"
-    level = f"floor(log_weight / {r} + {offset})"
-    # The value's logarithm lies between -150 and 10; 2^31 steps for each unit keep its order.
-    value = f"cast((ln({c}) - {r} * ({level} - {offset} + 1) + 150) * 2147483648D as bigint)"
-    return F.expr(f"shiftleft({value}, {SAMPLE_BITS}) | ((h ^ ({level} * 7919)) & {_MASK}L)")
+def _uniform(bits: np.ndarray, width: int) -> np.ndarray:
+    """Numbers between 0 and 1, both excluded, of ``width`` bits each; up to 23 are exact."""
+    return (bits.astype(np.int32).astype(np.float32) + np.float32(0.5)) * np.float32(0.5**width)
 
 
-def samples_of_words(words: DataFrame, keys: list[str]) -> DataFrame:
-    """The samples of each text as an array, from one row for each of its words.
-
-    ``words`` has the texts' ``keys`` and a column ``word``. When it is partitioned by some of
-    the keys already, nothing is shuffled.
-    """
-    weighted = words.groupBy(*keys, "word").agg(F.log(F.count("*").cast("double")).alias("log_weight"))
-    hashed = weighted.select(*keys, F.xxhash64("word").alias("h"), "log_weight")
-    least = hashed.groupBy(*keys).agg(*[F.min(_draw(k)).alias(f"draw_{k}") for k in range(SAMPLES)])
-    return least.select(*keys, F.array(*[F.col(f"draw_{k}").bitwiseAND(_MASK) for k in range(SAMPLES)]).alias("samples"))
+def _gamma(bits: np.ndarray) -> np.ndarray:
+    """Gamma variates of shape 2, from the 46 high bits: minus the logarithm of a product of two uniform numbers."""
+    return -np.log(_uniform(bits >> np.uint64(41), 23) * _uniform(bits >> np.uint64(18) & np.uint64(2**23 - 1), 23))
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text in lower case; a text without any has one empty word."""
-    words = F.array_remove(F.split(F.lower(text), r"\s+"), "")
-    return F.when(text.rlike(r"\S"), words).otherwise(F.array(F.lit("")))
+def samples(text: str, hashes: WordHashes) -> np.ndarray:
+    """The samples of a text. Words are in lower case; a text without any has one empty word."""
+    words, counts = np.unique(hashes.of(text.lower().encode().split() or [b""]), return_counts=True)
+    log_weights = np.log(counts).astype(np.float32)
+    least, found = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
+    for begin in range(0, len(words), BLOCK):
+        word = words[begin : begin + BLOCK]
+        first = _mix(word[:, None] + _SEEDS)
+        second = _mix(first + _SEEDS)
+        r, c = _gamma(first), _gamma(second)
+        offset = _uniform(second & np.uint64(2**18 - 1), 18)
+        level = np.floor(log_weights[begin : begin + BLOCK, None] / r + offset)
+        value = np.log(c) - r * (level - offset + 1)
+        at = value.argmin(axis=0), np.arange(SAMPLES)
+        named = _mix(word[at[0]] + level[at].astype(np.uint64)) >> np.uint64(64 - SAMPLE_BITS)
+        found = np.where(value[at] < least, named, found)
+        least = np.minimum(value[at], least)
+    return found
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of equal samples, an estimate of the texts' generalised Jaccard similarity."""
-    equal = F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)
-    return F.size(equal) / F.lit(float(SAMPLES))
+def fingerprint(found: np.ndarray) -> str:
+    """Samples as text, six hexadecimal digits each."""
+    return found.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes().hex()
 
 
-def fingerprint(samples: Column) -> Column:
-    """The samples as text, six hexadecimal digits each."""
-    return F.array_join(F.transform(samples, lambda x: F.lower(F.lpad(F.hex(x), 6, "0"))), "")
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Share of equal samples, an estimate of the texts' generalised Jaccard similarity."""
+    return float(np.mean(a == b))
 
 
 def fingerprint_texts(documents: DataFrame) -> DataFrame:
-    """Add ``samples`` and ``fingerprint`` of the column ``text`` to each document.
+    """Add the ``fingerprint`` of the column ``text`` to each document.
 
-    Equal texts have equal fingerprints; a null text is an empty one. Texts are fingerprinted
-    once however often they repeat.
+    Equal texts have equal fingerprints; a null text is an empty one. Nothing is shuffled.
     """
-    text = F.coalesce("text", F.lit(""))
-    kept = documents.drop("samples", "fingerprint").withColumn("_text_id", F.sha2(text, 256))
-    once = kept.groupBy("_text_id").agg(F.first(text).alias("text"))
-    words = once.select("_text_id", F.explode(words_of(F.col("text"))).alias("word"))
-    found = samples_of_words(words, ["_text_id"])
-    return kept.join(found, "_text_id").drop("_text_id").withColumn("fingerprint", fingerprint(F.col("samples")))
+    kept = documents.drop("fingerprint")
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [fingerprint(samples(t.as_py() or "", hashes)) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "fingerprint"])
+
+    return kept.mapInArrow(add, StructType([*kept.schema.fields]).add("fingerprint", StringType()))
 
 
 def _ranges(documents: DataFrame, ranges: int) -> DataFrame:
@@ -113,6 +122,12 @@ def _ranges(documents: DataFrame, ranges: int) -> DataFrame:
     return placed.select("doc_id", "text", F.inline(F.when(is_first, F.array(own, visit)).otherwise(F.array(own))))
 
 
+EDITS = (
+    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    "near_edited double, near_next double"
+)
+
+
 def fingerprint_edits(documents: DataFrame, ranges: int = 256) -> DataFrame:
     """Fingerprint every text, and the text with its last quarter replaced by the next one's start.
 
@@ -120,43 +135,30 @@ def fingerprint_edits(documents: DataFrame, ranges: int = 256) -> DataFrame:
     n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next: the
     likeness of the text's fingerprint to that of the edited text and of the next document. A
     null text is an empty one. Repeated ids follow each other by their texts, and other columns
-    are left out. One shuffle brings neighbours together; all else stays in its partition.
+    are left out. One shuffle brings neighbours together.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranged = _ranges(texts, ranges)
-    order = "partition by range order by visits, doc_id, text_order"
-    ranged = ranged.withColumn("text_order", F.xxhash64("text"))
-    sided = ranged.select(
-        "range",
-        "visits",
-        "doc_id",
-        "text",
-        F.char_length("text").cast("long").alias("n_chars"),
-        F.expr(f"row_number() over ({order})").alias("place"),
-        F.expr(f"lead(text) over ({order})").alias("next_text"),
-    )
-    cut = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = F.concat(
-        F.substring("text", F.lit(1), F.col("n_chars").cast("int") - cut), F.substring(F.coalesce("next_text", "text"), F.lit(1), cut)
-    )
-    keys = ["range", "place", "visits", "doc_id", "n_chars", "edited_sha256"]
-    pairs = sided.select(*keys[:-1], "text", F.when(~F.col("visits"), edited).alias("edited"))
-    pairs = pairs.withColumn("edited_sha256", F.sha2("edited", 256))
-    versions = [F.struct(F.lit(e).alias("is_edited"), F.col(c).alias("version")) for e, c in ((False, "text"), (True, "edited"))]
-    each = pairs.select(*keys, F.explode(F.array(*versions)).alias("v")).select(*keys, "v.is_edited", "v.version")
-    words = each.where("not (visits and is_edited)").select(*keys, "is_edited", F.explode(words_of(F.col("version"))).alias("word"))
-    found = samples_of_words(words, [*keys, "is_edited"])
-    both = found.groupBy(*keys).agg(
-        F.max(F.when(~F.col("is_edited"), F.col("samples"))).alias("samples"),
-        F.max(F.when(F.col("is_edited"), F.col("samples"))).alias("edited_samples"),
-    )
-    following = both.withColumn("next_samples", F.expr("lead(samples) over (partition by range order by place)"))
-    return following.where(~F.col("visits")).select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        fingerprint(F.col("samples")).alias("fingerprint"),
-        fingerprint(F.col("edited_samples")).alias("edited_fingerprint"),
-        likeness(F.col("samples"), F.col("edited_samples")).alias("near_edited"),
-        likeness(F.col("samples"), F.col("next_samples")).alias("near_next"),
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    following = "lead(text) over (partition by range order by visits, doc_id, text_order)"
+    ranged = _ranges(texts, ranges).withColumn("text_order", F.xxhash64("text")).withColumn("next_text", F.expr(following))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, next_text, next_samples = WordHashes(), None, None
+        for batch in batches:
+            rows = []
+            for doc_id, text, following in zip(*(batch.column(c) for c in ("doc_id", "text", "next_text")), strict=True):
+                text = text.as_py()
+                own = next_samples if text == next_text else samples(text, hashes)
+                next_text = following.as_py()
+                next_samples = own if text == next_text else samples(next_text, hashes)
+                cut = len(text) // 4
+                edited = text[: len(text) - cut] + next_text[:cut]
+                changed = samples(edited, hashes)
+                digest = hashlib.sha256(edited.encode()).hexdigest()
+                near = likeness(own, changed), likeness(own, next_samples)
+                rows.append((doc_id.as_py(), len(text), digest, fingerprint(own), fingerprint(changed), *near))
+            if rows:
+                types = [pa.int64()] * 2 + [pa.string()] * 3 + [pa.float64()] * 2
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in EDITS.split(", ")])
+
+    return ranged.where("not visits").select("doc_id", "text", "next_text").mapInArrow(compare, EDITS)
