@@ -5,7 +5,8 @@ n-grams in one order, the rarest first, sets so alike must share one within a sh
 and ``k`` within a prefix longer by ``k - 1`` (Wang et al., "Can we beat the prefix
 filtering?", 2012). Each document takes the length that promises the least work by the
 frequency of its n-grams, and a pair is compared only when it shares as many as the shorter
-of its two lengths asks for.
+of its two lengths asks for. A shared n-gram with too few others behind it for a link doesn't
+count, so a common passage that ends many short documents doesn't pair them all.
 
 Documents with equal sets are one from the start. Then each holder of an n-gram is compared
 with the n-gram's first holder, which joins large groups of near copies by a star of links.
@@ -146,14 +147,24 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     holders = some.join(classes, (some["set_id"] == classes["set_id"]) & (some["doc_id"] == classes["node"]))
     entries = holders.select("node", "n_shingles", "wanted", F.posexplode("prefix").alias("at", "gram"), F.size("prefix").alias("length"))
     level = F.greatest(F.lit(1), F.col("at") - F.col("length") + F.col("wanted") + 1)  # the shortest prefix with the entry
-    entries = entries.select("gram", "node", F.col("n_shingles").alias("size"), "wanted", level.alias("level"))
-    firsts = entries.groupBy("gram").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("holders"))
+    entries = entries.select("gram", "node", F.col("n_shingles").alias("size"), "wanted", level.alias("level"), "at")
+    first = F.min(F.struct("node", "size", "wanted", "level", "at"))
+    firsts = entries.groupBy("gram").agg(first.alias("first"), F.count("*").alias("holders"))
     shared = stored(entries.join(firsts.where("holders > 1").drop("holders"), "gram"), "ngram-entries")
 
-    def near(a: str, b: str) -> str:
-        return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
+    def counts(a: str, b: str) -> str:
+        """Whether the n-gram that entries ``a`` and ``b`` share may be among the first wanted ones of a link.
 
-    star = shared.where("node > first.node").where(near("size", "first.size"))
+        All but those first ones lie behind the entry in both sets, and must be enough for a link.
+        """
+        wanted = f"least({a}wanted, {b}wanted)"
+        behind = f"least({a}size - {a}at, {b}size - {b}at)"
+        return (
+            f"greatest({a}level, {b}level) <= {wanted} and 100 * least({a}size, {b}size) >= {percent} * greatest({a}size, {b}size) "
+            f"and {100 + percent} * ({behind} + {wanted} - 1) >= {percent} * ({a}size + {b}size)"
+        )
+
+    star = shared.where("node > first.node").where(counts("", "first."))
     star = star.select(F.col("first.node").alias("u"), F.col("node").alias("v")).distinct()
     links = stored(_alike(star, documents, n, percent), "ngram-links")
     nodes = classes.select("node")
@@ -166,11 +177,9 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     mixed = stored(grouped.join(largest.where("groups > 1").drop("groups"), "gram"), "ngram-mixed")
     a, b = mixed.where("component != largest").alias("a"), mixed.alias("b")
     apart = "a.component != b.component and (b.component = b.largest or a.node < b.node)"
-    matches = a.join(b, (F.col("a.gram") == F.col("b.gram")) & F.expr(f"{apart} and {near('a.size', 'b.size')}"))
-    wanted = F.least("a.wanted", "b.wanted")
-    matches = matches.where(F.greatest("a.level", "b.level") <= wanted)
+    matches = a.join(b, (F.col("a.gram") == F.col("b.gram")) & F.expr(f"{apart} and {counts('a.', 'b.')}"))
     counted = matches.groupBy(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).agg(
-        F.count("*").alias("matches"), F.first(wanted).alias("wanted")
+        F.count("*").alias("matches"), F.first(F.least("a.wanted", "b.wanted")).alias("wanted")
     )
     more = stored(_alike(counted.where("matches >= wanted").select("u", "v"), documents, n, percent), "ngram-links")
     # Links between groups join them; a group's least node stands for it.
