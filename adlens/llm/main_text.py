@@ -3,7 +3,8 @@
 The standard library's streaming parser turns a page into lines, one for each block of
 text. A line's text-to-tag ratio, smoothed over its neighbours with a Gaussian, is high
 inside an article and low in menus and link lists. Lines above a threshold form clusters,
-and the innermost container that holds nearly all clustered text is the content region.
+and the article or main element that holds nearly all clustered text is the content region,
+or else the innermost container that holds all of it.
 The region keeps its short lines too; what its markup names as a menu, notice, advert,
 form or reader comment is left out.
 """
@@ -60,6 +61,7 @@ class _Lines(HTMLParser):
         self.articles = 0
         self.containers: tuple[int, ...] = ()
         self.made = 0
+        self.whole: set[int] = set()  # containers that are an article or main element
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -98,6 +100,8 @@ class _Lines(HTMLParser):
         if tag in CONTAINERS:
             self.made += 1
             self.containers += (self.made,)
+            if tag in ("article", "main"):
+                self.whole.add(self.made)
 
     def close_open(self, tag: str) -> None:
         """End an open element that ``tag`` can't stand in, up to the nearest container or list."""
@@ -149,8 +153,9 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5, shar
     """The main text of one page, its blocks separated by an empty line.
 
     Lines with a smoothed ratio of at least ``threshold`` times the page's mean are
-    clustered; the content region holds at least ``share`` of their text. A page without
-    text gives an empty string.
+    clustered. The outermost article or main element that holds at least ``share`` of their
+    text is the content region; without one, it is the innermost container that holds all of
+    it. A page without text gives an empty string.
     """
     page = _Lines()
     page.feed(html or "")
@@ -167,8 +172,10 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5, shar
             total += len(text)
             for c in containers:
                 held[c] = held.get(c, 0) + len(text)
-    # Containers are numbered as they open, so the last that holds enough is the innermost.
-    region = max((c for c, size in held.items() if size >= share * total), default=None)
+    # Containers are numbered as they open: the first is the outermost, the last the innermost.
+    region = min((c for c in page.whole if held.get(c, 0) >= share * total), default=None)
+    if region is None:
+        region = max((c for c, size in held.items() if size == total), default=None)
     return "\n\n".join(text for text, _, containers in page.lines if region is None or region in containers)
 
 

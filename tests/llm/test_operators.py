@@ -150,6 +150,17 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.main_text(None) == main_text.main_text("") == "" and main_text.main_text("<<p>a") == "<\n\na"
 
 
+def test_main_text_keeps_all_of_a_nested_article():
+    long, menu = "Many words of the story. " * 40, '<div><a href="/">Home</a></div>' * 9
+    body = f"<h1>Title</h1><p>Lead.</p><div><p>{long}</p><p>{long}</p></div><p>The end.</p>"
+    whole = f"Title\n\nLead.\n\n{long.strip()}\n\n{long.strip()}\n\nThe end."
+    for tag in ("article", "main"):
+        assert main_text.main_text(f"<body>{menu}<{tag}>{body}</{tag}></body>") == whole
+    sections = f"<section><p>{long}</p></section><section><p>{long[:150]}</p></section>"
+    for tag in ("article", "div"):
+        assert main_text.main_text(f"<body>{menu}<{tag}>{sections}</{tag}></body>").endswith(f"{long.strip()}\n\n{long[:150].strip()}")
+
+
 def test_archive_round_trip(spark, scratch):
     pages = [(2, "http://a/ b", "<p>é</p>"), (1, None, "<p>é</p>"), (3, "http://c", None), (4, "http://d", "")]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string")
