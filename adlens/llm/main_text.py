@@ -6,7 +6,7 @@ inside an article and low in menus and link lists. Lines above a threshold form
 and the article or main element that holds nearly all clustered text is the content region,
 or else the innermost container that holds all of it.
 The region keeps its short lines too; what its markup names as a menu, notice, advert,
-form or reader comment is left out.
+form or reader comment is left out, unless that element wraps the content itself.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -27,11 +28,12 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre search section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that can be the content region.
 CONTAINERS = frozenset("article body center div html main section table td".split())
 #: Elements whose text is never content.
 SKIPPED = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe math menu nav noscript object script search "
+    "aside audio button canvas datalist dialog footer head iframe math menu nav noscript object script search "
     "select style svg template textarea title video".split()
 )
 #: Elements that end an open element of the same group.
@@ -44,19 +46,46 @@ MARKS = frozenset(
     "promotion recommended related replies reply respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription teaser toolbar widget".split()
 )
+#: Words that leave the meaning of a mark beside them: a comment list is comments, but a page with a sidebar is none.
+NEUTRAL = frozenset("area bar block body box container form group inner items links list outer section thread title wrap wrapper".split())
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
+@dataclass
+class _Mark:
+    """An element whose markup names it as no content, which it may still wrap."""
+
+    containers: tuple[int, ...]  # those around it
+    plain: bool = False  # a name has no other meaning
+    titled: bool = False  # it is or holds an article, main or h1 element, not counting those of plain ones in it
+
+
+@dataclass
+class _Line:
+    """A block's text in parts, each with the numbers of the marked elements around it."""
+
+    parts: list[tuple[tuple[int, ...], str]]
+    tags: int
+    containers: tuple[int, ...]
+    heading: bool
+
+    def text(self, opened: set[int]) -> str:
+        """The text that stands in no marked element but those ``opened``."""
+        return " ".join("".join(text for marks, text in self.parts if opened.issuperset(marks)).split())
+
+
 class _Lines(HTMLParser):
-    """Collects lines: text, tags seen, and the containers that hold it."""
+    """Collects lines, marked elements and containers."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.text: list[str] = []
+        self.lines: list[_Line] = []
+        self.text: list[tuple[tuple[int, ...], str]] = []
         self.tags = 0
-        self.open: list[tuple[str, bool]] = []  # name, and whether it began a skipped part
+        self.open: list[tuple[str, bool, bool]] = []  # name, and whether it began a skipped part or is marked
+        self.marked: list[_Mark] = []
+        self.marks: tuple[int, ...] = ()
         self.skipping = 0
         self.articles = 0
         self.containers: tuple[int, ...] = ()
@@ -64,8 +93,9 @@ class _Lines(HTMLParser):
         self.whole: set[int] = set()  # containers that are an article or main element
 
     def end_line(self) -> None:
-        if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, self.containers))
+        if any(text and not text.isspace() for _, text in self.text):
+            heading = bool(self.open) and self.open[-1][0] in HEADINGS
+            self.lines.append(_Line(self.text, self.tags, self.containers, heading))
             self.tags = 0
         self.text = []
 
@@ -74,27 +104,47 @@ class _Lines(HTMLParser):
             return True
         if tag in ("html", "body", "main"):
             return False
+        return any(
+            name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and value and _HIDDEN.search(value)
+            for name, value in attrs
+        )
+
+    def mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Mark | None:
+        """The mark of an element, if its name or attributes give it one."""
+        if tag in ("html", "body", "main"):
+            return None
+        found = _Mark(self.containers) if tag == "form" else None
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
-                words = {x.lower() for x in _WORDS.findall(value)}
-                if not MARKS.isdisjoint(words) or "header" in words and not self.articles:
-                    return True
-            if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and value and _HIDDEN.search(value):
-                return True
-        return False
+                for token in value.split():
+                    words = {x.lower() for x in _WORDS.findall(token)}
+                    named = {x for x in words if x in MARKS or x == "header" and not self.articles}
+                    if named:
+                        found = found or _Mark(self.containers)
+                        found.plain |= words - named <= NEUTRAL
+        return found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append(((), " "))
         if tag in VOID:
             return
         if tag in ENDS_OPEN:
             self.close_open(tag)
         skipped = self.skips(tag, attrs)
-        self.open.append((tag, skipped))
+        mark = None if skipped or self.skipping else self.mark(tag, attrs)
+        if mark:
+            self.marks += (len(self.marked),)
+            self.marked.append(mark)
+        if tag in ("article", "h1", "main") and not (skipped or self.skipping or mark and mark.plain):
+            for m in reversed(self.marks):
+                self.marked[m].titled = True
+                if self.marked[m].plain:
+                    break
+        self.open.append((tag, skipped, mark is not None))
         self.skipping += skipped
         self.articles += tag == "article"
         if tag in CONTAINERS:
@@ -114,8 +164,10 @@ class _Lines(HTMLParser):
                 return
 
     def pop(self, at: int) -> None:
-        for tag, skipped in self.open[at:]:
+        for tag, skipped, marked in self.open[at:]:
             self.skipping -= skipped
+            if marked:
+                self.marks = self.marks[:-1]
             self.articles -= tag == "article"
             if tag in CONTAINERS:
                 self.containers = self.containers[:-1]
@@ -134,7 +186,7 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
-            self.text.append(data)
+            self.text.append((self.marks, data))
 
 
 def smoothed(ratios: list[float], sigma: float) -> list[float]:
@@ -149,6 +201,49 @@ def smoothed(ratios: list[float], sigma: float) -> list[float]:
     return out
 
 
+def clusters(lines: list[tuple[str, int]], sigma: float, threshold: float) -> list[bool]:
+    """Whether each line (text, tags) is dense enough to belong to a cluster."""
+    ratios = smoothed([len(text) / max(tags, 1) for text, tags in lines], sigma)
+    least = threshold * sum(ratios) / max(len(ratios), 1)
+    return [ratio >= least for ratio in ratios]
+
+
+def wrappers(page: _Lines, sigma: float, threshold: float, share: float) -> set[int]:
+    """Numbers of the marked elements that wrap the content.
+
+    Three signs tell a wrapper from comments or notices: it has an article, main or h1 element,
+    its name says more than the mark, and no article elsewhere has clustered text. With two of
+    them it must hold at least ``share`` of the clustered text, headings and other marked
+    elements aside, and with all three half of it.
+    """
+    opened: set[int] = set()
+    if not page.marked:
+        return opened
+    every = set(range(len(page.marked)))
+    texts = [line.text(every) for line in page.lines]
+    dense = clusters([(text, line.tags) for text, line in zip(texts, page.lines, strict=True)], sigma, threshold)
+    while True:
+        free, held, articles = 0, dict.fromkeys(every - opened, 0), set()
+        for line, is_dense in zip(page.lines, dense, strict=True):
+            if is_dense and not line.heading:
+                for marks, text in line.parts:
+                    closed = next((m for m in marks if m not in opened), None)
+                    if closed is not None:
+                        held[closed] += len(text)
+                    elif not text.isspace():
+                        free += len(text)
+                        articles |= page.whole.intersection(line.containers)
+        fit = []
+        for m, size in held.items():
+            mark = page.marked[m]
+            signs = mark.titled + (not mark.plain) + articles.issubset(mark.containers)
+            if size and signs >= 2 and size >= (share if signs == 2 else 0.5) * (size + free):
+                fit.append((signs, size, m))
+        if not fit:
+            return opened
+        opened.add(max(fit)[2])
+
+
 def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5, share: float = 0.8) -> str:
     """The main text of one page, its blocks separated by an empty line.
 
@@ -161,14 +256,17 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5, shar
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not page.lines:
-        return ""
-    ratios = smoothed([len(text) / max(tags, 1) for text, tags, _ in page.lines], sigma)
-    least = threshold * sum(ratios) / len(ratios)
+    opened = wrappers(page, sigma, threshold, share)
+    lines, tags = [], 0
+    for line in page.lines:
+        tags += line.tags
+        if text := line.text(opened):
+            lines.append((text, tags, line.containers))
+            tags = 0
     held: dict[int, int] = {}
     total = 0
-    for (text, _, containers), ratio in zip(page.lines, ratios, strict=True):
-        if ratio >= least:
+    for (text, _, containers), is_dense in zip(lines, clusters([x[:2] for x in lines], sigma, threshold), strict=True):
+        if is_dense:
             total += len(text)
             for c in containers:
                 held[c] = held.get(c, 0) + len(text)
@@ -176,7 +274,7 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5, shar
     region = min((c for c in page.whole if held.get(c, 0) >= share * total), default=None)
     if region is None:
         region = max((c for c, size in held.items() if size == total), default=None)
-    return "\n\n".join(text for text, _, containers in page.lines if region is None or region in containers)
+    return "\n\n".join(text for text, _, containers in lines if region is None or region in containers)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -161,6 +161,19 @@ def test_main_text_keeps_all_of_a_nested_article():
         assert main_text.main_text(f"<body>{menu}<{tag}>{sections}</{tag}></body>").endswith(f"{long.strip()}\n\n{long[:150].strip()}")
 
 
+def test_main_text_keeps_an_article_in_a_marked_wrapper():
+    # An invented page with reader comments longer than its article.
+    story, reply = "Many words of the story. " * 9, "A long reply to it. " * 90
+    comments = f'<div id="comments" class="comments-area"><div class="comment"><article>{reply}</article></div><p>{reply}</p></div>'
+    for article in (f"<article><h1>Title</h1><p>{story}</p></article>", f"<main><h1>Title</h1><p>{story}</p></main>", f"<h1>Title</h1><p>{story}</p>"):
+        for start in ('<div class="content-sidebar-wrap">', '<div class="content has-sidebar">', '<div class="post comments-open">', '<div class="sidebar">', '<form id="page">', "<div>"):
+            end = "</form>" if "form" in start else "</div>"
+            for page in (f"{start}{article}{comments}{end}", f"{start}{article}{end}{comments}"):
+                page = f'<body><nav>Home</nav><div class="cookie-notice">{reply}</div>{page}<form><p>Search</p></form></body>'
+                assert main_text.main_text(page) == f"Title\n\n{story.strip()}", page
+    assert main_text.main_text(f'<article class="post comments-open"><p>{story}</p></article>{comments}') == story.strip()
+
+
 def test_archive_round_trip(spark, scratch):
     pages = [(2, "http://a/ b", "<p>é</p>"), (1, None, "<p>é</p>"), (3, "http://c", None), (4, "http://d", "")]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string")
