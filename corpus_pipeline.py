@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.llm import curve_packing, ngram_join, positional_index, secret_scan, toxicity
@@ -27,17 +27,33 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return judged.where("_toxic = 0").drop("_toxicity", "_toxic")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, ``_row``, as ids may be null or repeated.
+
+    It is stored, so that every later read finds the same keys.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80 % of its five-word shingles."""
-    groups = ngram_join.link_documents(docs, n=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares at least 80 % of its five-word shingles.
+
+    It is the one with the least id; rows without an id come last.
+    """
+    rows = numbered(docs)
+    groups = ngram_join.link_documents(rows.select(F.col("_row").alias("doc_id"), "text"), n=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    order = Window.partitionBy("component_id").orderBy(F.col("doc_id").asc_nulls_last(), "_row")
+    others = members.withColumn("_place", F.row_number().over(order)).where("_place > 1").select("_row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat no ten words of a benchmark item."""
-    found = positional_index.find_items(docs, read_table(spark, data_dir, "benchmark"))
-    leaking = found.where(F.size("hits") > 0).select("doc_id")
-    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    found = positional_index.find_items(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    leaking = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("_row"))
+    return rows.join(leaking, "_row", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
