@@ -18,6 +18,10 @@ from adlens.llm import curve_packing, ngram_join, positional_index, secret_scan,
 from adlens.llm.storage import read_table, stored
 
 TOKENIZER = "word_bpe_49k.json"
+#: Words in a row that show a benchmark item to be repeated.
+PASSAGE_WORDS = 10
+#: A word as the search for benchmark items takes it.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,10 +53,20 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat no ten words of a benchmark item."""
+    """Documents that neither repeat ten words in a row of a benchmark item nor consist mostly of items.
+
+    A shorter item, such as "Yes" or "New York", stands in many clean texts. It only counts where
+    the items found, taken together, make up more than half of a document's words.
+    """
     rows = numbered(docs)
-    found = positional_index.find_items(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
-    leaking = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("_row"))
+    # Items are told apart by keys of their own, those of short items below zero.
+    key = F.monotonically_increasing_id()
+    long_enough = F.regexp_count("text", F.lit(WORD)) >= PASSAGE_WORDS
+    items = read_table(spark, data_dir, "benchmark").select(F.when(long_enough, key).otherwise(-1 - key).alias("item_id"), "text")
+    found = positional_index.find_items(rows.select(F.col("_row").alias("doc_id"), "text"), items, window=PASSAGE_WORDS)
+    repeated = F.aggregate("hits", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    leaks = F.exists("items", lambda i: i >= 0) | (2 * repeated > F.col("n_words"))
+    leaking = found.where(leaks).select(F.col("doc_id").alias("_row"))
     return rows.join(leaking, "_row", "left_anti").select(*docs.columns)
 
 

@@ -31,3 +31,11 @@ def test_benchmark_passages_go_by_row(spark, scratch):
     folder = with_benchmark(spark, scratch, [ITEM])
     rows = [(None, f"{STORY} {ITEM}", "a"), (5, f"{ITEM} {OTHER}", "b"), (5, STORY, "c"), (None, OTHER, "d")]
     assert kept(corpus_pipeline.without_benchmark, spark, rows, folder) == sorted([(5, STORY), (None, OTHER)], key=str)
+
+
+def test_short_benchmark_items_only_count_in_documents_made_of_them(spark, scratch):
+    folder = with_benchmark(spark, scratch, ["Yes", "New York", "Où est-il né?", ITEM])
+    clean = [(1, f"{STORY} yes, in New York"), (2, f"{OTHER} Où est-il né?"), (3, None), (4, "")]
+    leaking = [(5, "New York!"), (6, "1. Où est-il né? 2. New York"), (7, f"{STORY} {ITEM}")]
+    rows = [(i, text, "a") for i, text in clean + leaking]
+    assert kept(corpus_pipeline.without_benchmark, spark, rows, folder) == sorted(clean, key=str)
