@@ -17,6 +17,7 @@ from adlens.llm import (
     sharding,
     suffix_dedup,
     toxicity,
+    vector_codes,
     web_archive,
 )
 from adlens.llm.storage import read_table
@@ -117,3 +118,13 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove strings of 50 bytes that a document with a smaller id already has."""
     kept = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for every embedding, with its error and that of all embeddings with its label."""
+    coded, books = vector_codes.compress(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    rows = coded.select("vec_id", "label", "code", "error")
+    digest = books.digest() if books else None
+    return vector_codes.with_group_total(rows, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).cast("string").alias("codebooks_sha256")
+    )
