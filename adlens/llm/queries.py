@@ -19,6 +19,7 @@ from adlens.llm import (
     toxicity,
     vector_codes,
     web_archive,
+    word_languages,
 )
 from adlens.llm.storage import read_table
 from adlens.session import new_work_dir
@@ -128,3 +129,16 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_codes.with_group_total(rows, "label", "error", "label_error").select(
         "vec_id", "code", "error", "label_error", F.lit(digest).cast("string").alias("codebooks_sha256")
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them, by the CRC-32 of their ids.
+
+    Documents without an id count as held out.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    kept_back = F.coalesce(third == 1, F.lit(True))
+    model = word_languages.train(documents.where(~kept_back))
+    labelled = word_languages.label_languages(documents.select("doc_id", "text"), model)
+    return labelled.select("doc_id", kept_back.alias("held_out"), "lang_pred", "score", "runs")
