@@ -3,6 +3,8 @@ daily ingest job into the keyed ODS table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +36,20 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def accepted_rows(lines: DataFrame, ip_region: DataFrame, ip_geo: DataFrame) -> DataFrame:
+def accepted_rows(
+    lines: DataFrame, ip_region: DataFrame, ip_geo: DataFrame, transform: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Accepted lines as ODS rows, one per (batch_day, uuid): the highest line_id wins.
 
     The stored layout is returned: lineage (line_id), the 91 ODS columns and
-    ``dt`` equal to the line's batch day.
+    ``dt`` equal to the line's batch day.  ``transform`` is a user's step after
+    the IP lookups.
     """
     c = classify_lines(lines).where(F.col("reason").isNull() & ~F.col("blank"))
     latest = latest_per_key(c, ["batch_day", "uuid"], "line_id")
     enriched = ip_enrich(latest, ip_region, ip_geo)
+    if transform is not None:
+        enriched = enriched.transform(transform)
     return stored_layout(enriched.select("line_id", *ODS_COLUMNS, F.col("batch_day").alias("dt")))
 
 
@@ -85,16 +92,20 @@ def ingest_days(
     days: list[str],
     table_path: str,
     rejects_path: str,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Ingest the lines of ``days`` into the ODS table, one partition per day.
 
     Each day is replaced whole (a day with no accepted line becomes empty), so
     rerunning a day leaves the table unchanged.  Rejected lines are stored
-    under the rejects path, partitioned by batch day.
+    under the rejects path, partitioned by batch day.  ``transform`` is a user's
+    step after the IP lookups; it is applied to the rejects too, whose ``line``
+    is the raw text.
     """
     day_lines = lines.where(F.col("batch_day").isin(days))
-    write_rejects(rejected_lines(day_lines), rejects_path, days)
-    tables.replace_days(accepted_rows(day_lines, ip_region, ip_geo), table_path, days)
+    rejects = rejected_lines(day_lines)
+    write_rejects(rejects if transform is None else rejects.transform(transform), rejects_path, days)
+    tables.replace_days(accepted_rows(day_lines, ip_region, ip_geo, transform), table_path, days)
 
 
 def ingest_job(

@@ -52,26 +52,31 @@ def build_ods_table(
     resume: bool = False,
     max_days: int | None = None,
     progress: Callable[[str, str | None], None] | None = None,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> list[str]:
     """Store the ODS rows of ``days`` (default: every batch day), one partition each.
 
-    With ``resume`` the days already in the commit log are skipped, so a run
-    stopped at any point can be restarted with the same inputs: partial
-    output of an interrupted day sits in a staging folder that readers never
-    list, and a finished day is never written twice.  ``max_days`` bounds the
-    days written by one run.  Returns the days written.
+    With ``resume`` the days already stored are skipped, so a run stopped at
+    any point can be restarted with the same inputs: readers never see its
+    partial output, and a finished day is never written twice.  ``max_days``
+    bounds the days written by one run.  ``transform`` is a user's step
+    between the IP lookups and the ODS layout; it is applied to the rejects
+    too, so that what it masks is stored nowhere.  Returns the days written.
     """
     all_days = days if days is not None else batch_days(events)
-    pending = sorted(set(all_days) - (tables.committed_days(spark, table_path) if resume else set()))
+    pending = sorted(set(all_days) - (tables.stored_days(spark, table_path) if resume else set()))
     if max_days is not None:
         pending = pending[:max_days]
     if not pending:
         return []
     todo = events.where(F.col("batch_day").isin(pending))
     if rejects_path:
-        rejects = conform(null_uuid_rejects(todo), [("ingest_seq", "bigint"), *RAW_FIELDS, ("reason", "string"), ("batch_day", "string")])
+        refused = null_uuid_rejects(todo)
+        if transform is not None:
+            refused = refused.transform(transform)
+        rejects = conform(refused, [("ingest_seq", "bigint"), *RAW_FIELDS, ("reason", "string"), ("batch_day", "string")])
         tables.replace_days(rejects, rejects_path, pending, partition="batch_day")
-    rows = stored_layout(ods_from_events(todo, ip_region, ip_geo))
+    rows = stored_layout(ods_from_events(todo, ip_region, ip_geo, transform))
     return tables.replace_days(rows, table_path, pending, progress=progress)
 
 
@@ -150,7 +155,7 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored ODS table by its rows with a known region, read from itself."""
     path = stored_ods(spark, data_dir)
     kept = read_ods_table(spark, path).where(F.col("region").isNotNull())
-    tables.replace_table(kept, path, partition_by=["dt"])
+    tables.replace_table(kept, path, partition="dt")
     return read_ods_table(spark, path).select(*ODS_RESULT_COLUMNS)
 
 
@@ -232,6 +237,7 @@ REGION_REPORT = ReportSpec(
     transform=_region_counts,
     fields=[("region", "string"), ("city", "string"), ("count", "bigint")],
     keys=["region", "city"],
+    filled=["region", "city"],
 )
 
 ADS_REGION_REPORT = ReportSpec(
@@ -241,6 +247,7 @@ ADS_REGION_REPORT = ReportSpec(
     + [(m, "bigint") for m in MEASURES]
     + [("success_rtx_rate", "double"), ("ad_click_rate", "double")],
     keys=["region", "city"],
+    filled=["region", "city"],
 )
 
 
@@ -339,7 +346,6 @@ def ods_upsert_batch(spark: SparkSession, data_dir: str, day: str | None = None)
 
 def merge_batch_into_days(spark: SparkSession, ods_path: str, batch: DataFrame, days: list[str]) -> None:
     """Replace each day of ``days`` by its stored rows outside the batch plus the batch rows."""
-    tables.finish_swaps(spark, ods_path)
     stored = read_ods_table(spark, ods_path).where(F.col("dt").isin(days))
     kept = stored.join(batch.select("dt", "uuid"), ["dt", "uuid"], "left_anti")
     merged = conform(kept, STORED_FIELDS).unionByName(conform(batch, STORED_FIELDS))

@@ -1,41 +1,54 @@
-"""Stored tables on a Hadoop-compatible file system (Parquet).
-
-Plain Parquet has no transactions, so replacements are staged and swapped:
-
-* ``replace_table``: the new rows are written in full to a staging folder
-  beside the table; only then is the old folder renamed aside and the staging
-  folder renamed into place.  A job that fails before the swap leaves the old
-  table readable and whole, and a table may be replaced by rows computed from
-  itself.
-* ``replace_days``: the rows of the given days are written once, partitioned
-  by day, into a staging folder under the table; each day's folder is then
-  swapped in by rename and recorded in the table's commit log.  A day with no
-  rows becomes an empty partition, so its old rows are gone.  Readers list
-  only ``dt=...`` folders and never see a half-written day.
-
-Replaced data is moved under ``_previous-<run>`` folders, never deleted: the
-library removes only what it wrote itself in the same run.  Pruning old
-versions is left to the table's retention policy.  Renames are atomic on HDFS
-and similar file systems; on object stores a rename is a copy, so one writer
-per table is assumed.
+"""Stored tables on a Hadoop-compatible file system (Parquet), replaced in one step.
+
+Plain Parquet has no transactions, so a table keeps a list of its live folders:
+
+* Every write goes to a folder of its own, ``_data/_run=<id>``, split by the table's partition
+  column if it has one. Nothing reads it yet.
+* A new version then names the live folder of every partition: those just written, and for all
+  others the ones they had. It is a small file, renamed into ``_versions`` once it is complete.
+
+That one rename switches readers, for any number of partitions at once. A run that stops before
+it leaves the table as it was, and folders that no version names. A table may be replaced by rows
+computed from itself, as its files are never changed. A partition without rows is named without a
+folder.
+
+Old folders are never deleted here, so readers that started earlier can finish; removing them is
+left to whoever keeps the tables. One writer per table is assumed: a second one that would end
+with the same version number fails. Read these tables with ``read_table``; Spark's own reader
+finds nothing in them, rather than old rows. Other Parquet folders can be read with it too.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION = "dt"
-COMMIT_LOG = "_commits"
+VERSIONS, DATA, RUN = "_versions", "_data", "_run"
+
+
+@dataclass(frozen=True)
+class Version:
+    """A state of a table: the run that wrote each partition, or None for one without rows.
+
+    A table without a partition column has the single partition "".
+    """
+
+    number: int
+    partition: str | None
+    schema: T.StructType
+    runs: dict[str, str | None]
 
 
 def _jvm_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
@@ -49,43 +62,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and fs.getFileStatus(p).isDirectory()
 
 
-def finish_swaps(spark: SparkSession, path: str) -> None:
-    """Complete the swaps of a run that stopped between its two renames.
-
-    Old data is moved aside only once the new data is whole in its staging folder. So where
-    old data lies aside and nothing took its place, the staged data belongs there. Writers
-    call this before they read or replace the table at ``path``.
-    """
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    aside = f".{name}._previous-"
-    if not exists(spark, path):
-        for run in (n.removeprefix(aside) for n in _list_names(spark, parent) if n.startswith(aside)):
-            staging = f"{parent}/.{name}._staging-{run}"
-            if exists(spark, staging):
-                _rename(spark, staging, path)
-                return
-    for run in (n.removeprefix("_staging-") for n in _list_names(spark, path) if n.startswith("_staging-")):
-        for day in _list_names(spark, f"{path}/_previous-{run}"):
-            staged = f"{path}/_staging-{run}/{day}"
-            if not exists(spark, f"{path}/{day}") and exists(spark, staged):
-                _rename(spark, staged, f"{path}/{day}")
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    s, fs = _jvm_path(spark, src)
-    d, _ = _jvm_path(spark, dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (staging leftovers only)."""
+def _list_names(spark: SparkSession, path: str) -> list[str]:
     p, fs = _jvm_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -97,107 +76,135 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _list_names(spark: SparkSession, path: str) -> list[str]:
+def _read_text(spark: SparkSession, path: str) -> str:
     p, fs = _jvm_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p)]
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def _rename(spark: SparkSession, src: str, dst: str) -> None:
+    s, fs = _jvm_path(spark, src)
+    d, _ = _jvm_path(spark, dst)
+    if fs.exists(d) or not fs.rename(s, d):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
+def _folder_name(spark: SparkSession, partition: str, key: str) -> str:
+    """The name that Spark gives the folder of a partition."""
+    return f"{partition}=" + spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(key)
+
 
+def current_version(spark: SparkSession, path: str) -> Version | None:
+    """The newest version of the table at ``path``; None if there is no such table."""
+    numbers = [int(n.removesuffix(".json")) for n in _list_names(spark, f"{path}/{VERSIONS}") if n.endswith(".json") and n[0] != "."]
+    if not numbers:
+        return None
+    found = json.loads(_read_text(spark, f"{path}/{VERSIONS}/{max(numbers):010d}.json"))
+    return Version(max(numbers), found["partition"], T.StructType.fromJson(found["schema"]), found["runs"])
 
-def run_id() -> str:
-    return uuid.uuid4().hex[:12]
+
+def _next_number(spark: SparkSession, path: str, old: Version | None) -> int:
+    if old is None and any(name[0] not in "._" for name in _list_names(spark, path)):
+        raise ValueError(f"{path} holds files that are no versioned table")
+    return old.number + 1 if old else 1
+
+
+def _commit(spark: SparkSession, path: str, version: Version, run: str) -> None:
+    """Make ``version`` the newest: the rename is the one step that readers notice."""
+    text = json.dumps({"partition": version.partition, "schema": version.schema.jsonValue(), "runs": version.runs})
+    draft = f"{path}/{VERSIONS}/.{run}"
+    _write_text(spark, draft, text)
+    _rename(spark, draft, f"{path}/{VERSIONS}/{version.number:010d}.json")
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None, only: Iterable[str] | None = None) -> DataFrame:
+    """The newest version of a table, or the Parquet files of any other folder.
+
+    ``only`` names the partitions to open; others are not even listed.
+    """
+    version = current_version(spark, path)
+    if version is None:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
+    wanted = version.schema if schema is None else T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    keys = version.runs.keys() if only is None else version.runs.keys() & set(only)
+    base = f"{path}/{DATA}"
+    folders = [
+        f"{base}/{RUN}={version.runs[key]}" + (f"/{_folder_name(spark, version.partition, key)}" if version.partition else "")
+        for key in sorted(keys)
+        if version.runs[key]
+    ]
+    if not folders:
+        return spark.createDataFrame([], wanted)
+    return spark.read.schema(wanted).option("basePath", base).parquet(*folders).select(*[f"`{name}`" for name in wanted.names])
 
 
 def read_table_if_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
-    """The table at ``path``, or None when the path does not exist.
+    """As ``read_table``, or None when the path does not exist.
 
     Only a missing path is mapped to None; any other read error is raised.
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return reader.parquet(path)
+        return read_table(spark, path, schema)
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(getattr(e, "getCondition", lambda: "")() or "") or "PATH_NOT_FOUND" in str(e):
+        if "PATH_NOT_FOUND" in str(e):
             return None
         raise
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the whole table at ``path``, staged and swapped in."""
-    spark = df.sparkSession
-    finish_swaps(spark, path)
-    rid = run_id()
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    staging = f"{parent}/.{name}._staging-{rid}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    if exists(spark, path):
-        _rename(spark, path, f"{parent}/.{name}._previous-{rid}")
-    _rename(spark, staging, path)
-
-
-def committed_days(spark: SparkSession, path: str, partition: str = PARTITION) -> set[str]:
-    """Days recorded in the table's commit log."""
-    prefix = f"{partition}="
-    return {n[len(prefix):].removesuffix(".json") for n in _list_names(spark, f"{path}/{COMMIT_LOG}") if n.startswith(prefix)}
+def replace_table(df: DataFrame, path: str, partition: str | None = None) -> None:
+    """Make ``df`` the whole table at ``path``, split by the string column ``partition`` if given."""
+    if partition:
+        keys = [r[0] for r in df.select(partition).where(F.col(partition).isNotNull()).distinct().collect()]
+        _write(df, path, keys, partition, keep=False)
+        return
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    number = _next_number(spark, path, current_version(spark, path))
+    df.write.mode("errorifexists").parquet(f"{path}/{DATA}/{RUN}={run}")
+    _commit(spark, path, Version(number, None, df.schema, {"": run}), run)
 
 
 def replace_days(
     df: DataFrame,
     path: str,
     days: list[str],
-    progress=None,
+    progress: Callable[[str, str | None], None] | None = None,
     partition: str = PARTITION,
 ) -> list[str]:
-    """Replace the partitions ``dt=<day>`` of ``days`` with the rows of ``df``.
+    """Replace the partitions ``days`` of a table by the rows of ``df``, all in one step.
 
-    ``df`` must have a string ``dt`` column; rows of other days are ignored.
-    Days are swapped in one by one after a single staged write and recorded in
-    the commit log.  ``progress(event, day)`` is called with "staged" once the
-    write is complete and "committed" after each day's swap.  Returns the days
-    written.
+    ``df`` must have the string column ``partition``; rows of other days are ignored, and a day
+    without rows becomes empty. Files of other days stay as they are. ``progress(event, day)`` is
+    called with "staged" once the rows are written and with "committed" for each day once readers
+    see them. Returns the days written.
     """
-    spark = df.sparkSession
     days = sorted(set(days))
-    if not days:
-        return []
-    from pyspark.sql import functions as F
-
-    finish_swaps(spark, path)
-    rid = run_id()
-    staging = f"{path}/_staging-{rid}"
-    rows = df.where(F.col(partition).isin(days))
-    rows.write.mode("errorifexists").partitionBy(partition).parquet(staging)
-    data_schema = T.StructType([f for f in df.schema.fields if f.name != partition])
-    if progress:
-        progress("staged", None)
-    for day in days:
-        src = f"{staging}/{partition}={day}"
-        if not exists(spark, src):
-            spark.createDataFrame([], data_schema).write.mode("errorifexists").parquet(src)
-        dst = f"{path}/{partition}={day}"
-        if exists(spark, dst):
-            _rename(spark, dst, f"{path}/_previous-{rid}/{partition}={day}")
-        _rename(spark, src, dst)
-        _write_text(spark, f"{path}/{COMMIT_LOG}/{partition}={day}.json", json.dumps({"run": rid, "day": day}))
-        if progress:
-            progress("committed", day)
-    _remove_own(spark, staging)
+    if days:
+        _write(df.where(F.col(partition).isin(days)), path, days, partition, keep=True, progress=progress)
     return days
 
 
-def stored_days(spark: SparkSession, path: str, partition: str = PARTITION) -> set[str]:
-    """Days that have a partition folder in the table."""
-    prefix = f"{partition}="
-    return {n[len(prefix):] for n in _list_names(spark, path) if n.startswith(prefix)}
+def _write(df: DataFrame, path: str, keys: list[str], partition: str, keep: bool, progress=None) -> None:
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    folder = f"{path}/{DATA}/{RUN}={run}"
+    old = current_version(spark, path)
+    number = _next_number(spark, path, old)
+    df.write.mode("errorifexists").partitionBy(partition).parquet(folder)
+    if progress:
+        progress("staged", None)
+    written = set(_list_names(spark, folder))
+    runs = dict(old.runs) if old and keep else {}
+    runs |= {key: run if _folder_name(spark, partition, key) in written else None for key in keys}
+    _commit(spark, path, Version(number, partition, df.schema, runs), run)
+    if progress:
+        for key in keys:
+            progress("committed", key)
 
 
-def partition_paths(path: str, days: list[str], partition: str = PARTITION) -> list[str]:
-    return [f"{path}/{partition}={d}" for d in days]
+def stored_days(spark: SparkSession, path: str) -> set[str]:
+    """The partitions of a table, those without rows included."""
+    version = current_version(spark, path)
+    return set(version.runs) if version else set()

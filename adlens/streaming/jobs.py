@@ -51,7 +51,6 @@ def merge_ingest_batch(spark: SparkSession, batch_lines: DataFrame, batch_id: in
     rows = accepted_rows(batch_lines, ip_region, ip_geo).cache()
     days = sorted(r[0] for r in rows.select("dt").distinct().collect())
     if days:
-        tables.finish_swaps(spark, table_path)
         current = tables.read_table_if_exists(spark, table_path, STORED_SCHEMA)
         stored = None if current is None else conform(current.where(F.col("dt").isin(days)), STORED_FIELDS)
         latest = upsert_by_key(stored, rows, ["dt", "uuid"], ["line_id"])

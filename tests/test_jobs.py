@@ -51,8 +51,8 @@ def test_ods_rerun_and_resume(spark, sf0001, scratch):
 
     with pytest.raises(jobs.StopRequested):
         _build(spark, sf0001, path, resume=True, progress=crash)
-    assert tables.committed_days(spark, path) == {f"2026051{d}" for d in range(1, 6)}
-    assert _build(spark, sf0001, path, resume=True) == ["20260516", "20260517"]
+    # Readers see all days of a run at once, so the stop came too late to lose any.
+    assert tables.stored_days(spark, path) == {f"2026051{d}" for d in range(1, 8)}
     assert _build(spark, sf0001, path, resume=True) == []
     got = jobs.read_ods_table(spark, path).select("dt", "uuid", "ingest_seq", "region", "city", "longitude", "latitude")
     assert_matches_reference(got, jobs.ODS_LOAD_TYPED_LOG_REFERENCE_SQL, sf0001)
@@ -63,20 +63,20 @@ def test_ods_rerun_and_resume(spark, sf0001, scratch):
 
 def test_stored_layout(spark, sf0001, scratch):
     _build(spark, sf0001, f"{scratch}/ods")
-    stored = spark.read.parquet(f"{scratch}/ods")
+    stored = tables.read_table(spark, f"{scratch}/ods")
     assert stored.columns == ["ingest_seq", "line_id"] + [n for n, _ in ODS_FIELDS] + ["dt"]
     assert dict(stored.dtypes)["dt"] == "string"
 
 
 def test_replace_table_keeps_old_table_when_write_fails(spark, scratch):
     path = f"{scratch}/t"
-    spark.range(10).write.parquet(path)
+    tables.replace_table(spark.range(10), path)
     failing = spark.range(10).select(F.when(F.col("id") == 7, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
     with pytest.raises(Exception):
         tables.replace_table(failing, path)
-    assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(10))
-    tables.replace_table(spark.read.parquet(path).where("id < 5"), path)
-    assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(5))
+    assert sorted(r.id for r in tables.read_table(spark, path).collect()) == list(range(10))
+    tables.replace_table(tables.read_table(spark, path).where("id < 5"), path)
+    assert sorted(r.id for r in tables.read_table(spark, path).collect()) == list(range(5))
 
 
 def test_replace_days_empty_day_and_other_days(spark, scratch):

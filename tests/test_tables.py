@@ -1,4 +1,4 @@
-"""Stored tables keep their rows when a run stops between the two renames of a swap."""
+"""Stored tables change in one step, wherever a run stops."""
 
 from __future__ import annotations
 
@@ -11,45 +11,83 @@ class Stopped(Exception):
     pass
 
 
-def _stop_after_first_rename(monkeypatch):
-    rename, done = tables._rename, []
+def _rows(spark, n: int, days: int = 2):
+    return spark.createDataFrame([(i, f"d{i % days}") for i in range(n)], "k int, dt string")
 
-    def once(*args):
-        if done:
-            raise Stopped
-        done.append(rename(*args))
 
-    monkeypatch.setattr(tables, "_rename", once)
+def _keys(spark, path: str) -> list[int]:
+    return sorted(r["k"] for r in tables.read_table(spark, path).collect())
 
 
-def _days(spark, n: int):
-    return spark.createDataFrame([(i, f"d{i % 2}") for i in range(n)], "k int, dt string")
+REPLACEMENTS = {
+    "days": lambda rows, path: tables.replace_days(rows, path, ["d0"]),
+    "split table": lambda rows, path: tables.replace_table(rows, path, "dt"),
+    "table": tables.replace_table,
+}
 
 
-def test_stopped_day_swap_is_finished(spark, scratch, monkeypatch):
-    path = f"{scratch}/days"
-    tables.replace_days(_days(spark, 4), path, ["d0", "d1"])
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        _stop_after_first_rename(patch)
-        tables.replace_days(_days(spark, 10), path, ["d0"])
-    tables.finish_swaps(spark, path)
-    assert sorted(r["k"] for r in tables.read_table(spark, path).collect()) == [0, 1, 2, 3, 4, 6, 8]
+@pytest.mark.parametrize("kind", REPLACEMENTS)
+def test_readers_see_the_old_or_the_new_table(spark, scratch, monkeypatch, kind):
+    """A writer is stopped before each of its steps on the file system in turn."""
+    replace, path = REPLACEMENTS[kind], f"{scratch}/t"
+    replace_all = tables.replace_table if kind == "table" else lambda rows, path: tables.replace_table(rows, path, "dt")
+    replace_all(_rows(spark, 4), path)
+    old, new = [0, 1, 2, 3], [0, 1, 2, 3, 4, 6, 8] if kind == "days" else list(range(10))
+    for stop in range(100):
+        steps = iter(range(stop))
 
+        def step(action):
+            def run(*args):
+                if next(steps, None) is None:
+                    raise Stopped
+                done = action(*args)
+                assert _keys(spark, path) in (old, new)
+                return done
 
-def test_stopped_table_swap_is_finished(spark, scratch, monkeypatch):
-    path = f"{scratch}/whole"
-    tables.replace_table(_days(spark, 4), path)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        _stop_after_first_rename(patch)
-        tables.replace_table(_days(spark, 10), path)
-    tables.finish_swaps(spark, path)
-    assert tables.read_table(spark, path).count() == 10
+            return run
+
+        with monkeypatch.context() as patch:
+            for name in ("_write_text", "_rename"):
+                patch.setattr(tables, name, step(getattr(tables, name)))
+            try:
+                replace(_rows(spark, 10), path)
+                break
+            except Stopped:
+                assert _keys(spark, path) == old
+    assert stop == 2 and _keys(spark, path) == new
+
+
+def test_a_second_writer_of_the_same_version_fails(spark, scratch, monkeypatch):
+    path = f"{scratch}/t"
+    tables.replace_table(_rows(spark, 2), path)
+    seen = tables.current_version(spark, path)
+    tables.replace_table(_rows(spark, 3), path)
+    monkeypatch.setattr(tables, "current_version", lambda *_: seen)
+    with pytest.raises(OSError):
+        tables.replace_table(_rows(spark, 4), path)
+
+
+def test_other_folders_are_left_alone(spark, scratch):
+    path = f"{scratch}/plain"
+    _rows(spark, 3).write.parquet(path)
+    with pytest.raises(ValueError, match="no versioned table"):
+        tables.replace_table(_rows(spark, 1), path)
+    assert _keys(spark, path) == [0, 1, 2]
+
+
+def test_partitions_with_odd_names_and_without_rows(spark, scratch):
+    path = f"{scratch}/t"
+    rows = spark.createDataFrame([(1, "a/b=c %"), (2, "x"), (3, None)], "k int, dt string")
+    tables.replace_days(rows, path, ["a/b=c %", "x", "empty"])
+    assert tables.stored_days(spark, path) == {"a/b=c %", "x", "empty"}
+    assert [tuple(r) for r in tables.read_table(spark, path, only=["a/b=c %", "empty", "none"]).collect()] == [(1, "a/b=c %")]
+    assert tables.read_table(spark, path, only=["empty"]).columns == ["k", "dt"]
 
 
 def test_stream_reads_a_folder_of_part_files(spark, scratch):
     from adlens.streaming.sources import landed_stream
 
-    _days(spark, 20).repartition(3).write.parquet(f"{scratch}/in/log.parquet")
+    _rows(spark, 20).repartition(3).write.parquet(f"{scratch}/in/log.parquet")
     query = landed_stream(spark, f"{scratch}/in", "log").writeStream.format("parquet")
     query = query.option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True)
     query.start().awaitTermination()
