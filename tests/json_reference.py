@@ -16,6 +16,24 @@ _NUM_TEXT = re.compile(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
 
+class Whole(int):
+    """A JSON integer that keeps its text."""
+
+    def __new__(cls, text):
+        value = super().__new__(cls, text)
+        value.text = text
+        return value
+
+
+class Fraction(float):
+    """Another JSON number that keeps its text."""
+
+    def __new__(cls, text):
+        value = super().__new__(cls, text)
+        value.text = text
+        return value
+
+
 def _no_constants(name):
     raise ValueError(name)
 
@@ -41,11 +59,9 @@ def _typed(value, typ):
         return False, None
     if isinstance(value, bool):
         return True, "true" if value else "false"
-    if isinstance(value, (int, float)):
-        return True, json.dumps(value)
-    if isinstance(value, str):
-        return True, value
-    return True, json.dumps(value, separators=(",", ":"))
+    if isinstance(value, (Whole, Fraction)):
+        return True, value.text
+    return isinstance(value, str), value
 
 
 def read_line(line: str) -> tuple[str | None, dict]:
@@ -53,7 +69,7 @@ def read_line(line: str) -> tuple[str | None, dict]:
     if line.strip() == "":
         return "blank", {}
     try:
-        obj = json.loads(line, parse_constant=_no_constants)
+        obj = json.loads(line, parse_constant=_no_constants, parse_int=Whole, parse_float=Fraction)
     except ValueError:
         return "malformed", {}
     if not isinstance(obj, dict):

@@ -4,8 +4,10 @@ plain-Python reading of the same lines."""
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from adlens.plans import ingest
+from adlens.sources import tables
 from adlens.sources.json_log import classify_lines, scan_log_lines
 from tests.compare import assert_frames_match, duckdb_result
 from tests.json_reference import read_line
@@ -128,7 +130,7 @@ def test_ingest_job_one_day(spark, sf001, scratch):
     assert_frames_match(got.toPandas(), expected_ingest(sf001, {"20260513"}))
     again = ingest.ingest_job(spark, sf001, day="20260513", table_path=f"{scratch}/ods", rejects_path=f"{scratch}/rej")
     assert_frames_match(again.toPandas(), expected_ingest(sf001, {"20260513"}))
-    stored = spark.read.parquet(f"{scratch}/ods")
+    stored = tables.read_table(spark, f"{scratch}/ods")
     assert stored.columns[:2] == ["ingest_seq", "line_id"] and stored.columns[-1] == "dt"
     assert stored.columns[23:28] == ["ph", "longitude", "latitude", "region", "city"]
     assert len(stored.columns) == 94
@@ -136,3 +138,38 @@ def test_ingest_job_one_day(spark, sf001, scratch):
 
 def test_ingest_job_all_days(spark, odd):
     assert_frames_match(ingest.ingest_job(spark, odd).toPandas(), expected_ingest(odd))
+
+
+LINES = {
+    '{"uuid":"a"}{"uuid":"b"}': "malformed",
+    '{"uuid":"a"} junk}': "malformed",
+    '{"uuid":"a"},"x":{}': "malformed",
+    '{"uuid":"a"},{"uuid":"b"}': "malformed",
+    '{"uuid":"a"}] }': "malformed",
+    "{'uuid':'a'}": "malformed",
+    '{"uuid":"a","adprice":NaN}': "malformed",
+    '{"uuid":"a","reqhour":09}': "malformed",
+    '{"uuid":"a"': "malformed",
+    "[]": "malformed",
+    "5": "malformed",
+    "null": "malformed",
+    '{"uuid":"a","winprice":"12d"}': "bad_type",
+    '{"uuid":"a","winprice":"NaN"}': "bad_type",
+    '{"uuid":"a","appname":{"x":1}}': "bad_type",
+    '{"uuid":"a","appname":[]}': "bad_type",
+    '{"uuid":"a","reqhour":9.5}': "bad_type",
+    '{"uuid":"a","reqhour":true}': "bad_type",
+    '{"other":{"uuid":"a"}}': "null_uuid",
+    ' {"uuid":"a","age":1.50,"appname":"{\\"x\\": 1}","winprice":"1.5e1","reqhour":"09","city":[1,{"a":"]"}]} ': None,
+    '{"\\u0075uid":"=\\\\","age":-2E+3,"appname":"a:1, \\"b\\":2","winprice":5,"title":"","sex":true}': None,
+}
+
+
+def test_reading_rules(spark):
+    df = spark.createDataFrame(list(enumerate(LINES)), "line_id long, line string").withColumn("batch_day", F.lit("d"))
+    found = {r["line"]: r for r in classify_lines(df).collect()}
+    for line, reason in LINES.items():
+        expected_reason, fields = read_line(line)
+        assert (found[line]["reason"], expected_reason) == (reason, reason), line
+        if reason is None:
+            assert {name: found[line][name] for name in fields} == fields

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from adlens.plans.jobs import StopRequested
-from adlens.sources import landed
+from adlens.sources import landed, tables
 from adlens.streaming import jobs as sj
 from tests.compare import assert_frames_match, assert_matches_reference
 from tests.test_ingest import expected_ingest
@@ -67,7 +67,7 @@ def test_ingest_stream_many_batches_with_restarts(spark, sf001, scratch):
     run()
     got = sj._ingest_result(spark, table).toPandas()
     assert_frames_match(got, expected_ingest(sf001))
-    rej = spark.read.parquet(rejects)
+    rej = tables.read_table(spark, rejects)
     assert rej.count() == rej.select("line_id").distinct().count()
 
 
