@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from adlens.operators.dedupe import latest_per_key
 from adlens.operators.enrich import ip_enrich
 from adlens.plans.ods import STORED_SCHEMA, stored_layout
-from adlens.schemas import ODS_COLUMNS
+from adlens.schemas import ODS_COLUMNS, RAW_COLUMNS
 from adlens.session import new_work_dir
 from adlens.sources import landed, tables
-from adlens.sources.json_log import classify_lines, scan_log_lines
+from adlens.sources.json_log import classify_lines, field_types, scan_log_lines
 
 # Typed fields returned by the scan and ingest queries (all 87 are produced).
 SCAN_SAMPLE_FIELDS = ["uuid", "reqhour", "adprice", "winprice", "iswin", "age", "appname"]
@@ -84,6 +84,16 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def log_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, in how many lines each field has each JSON type, and whether the schema has the field.
+
+    New fields and changed types show here before ingest drops or rejects them.
+    """
+    lines = landed.ad_log_lines(spark, data_dir).select("batch_day", "line")
+    counts = field_types(lines).groupBy("batch_day", "field", "json_type").agg(F.count("*").alias("lines"))
+    return counts.withColumn("known", F.col("field").isin(RAW_COLUMNS))
+
+
 def ingest_days(
     spark: SparkSession,
     lines: DataFrame,

@@ -55,7 +55,8 @@ def erase_people(spark: SparkSession, users: DataFrame, events: DataFrame, paths
     The identifiers to erase are worked out once, from ``events``, and each table is then replaced
     in one step. A run that stopped is run again with the same arguments; what is erased already
     isn't found again. The table at ``log_path`` gets the number of rows erased per table and day,
-    and no personal data; a rerun that finds nothing leaves it as it is.
+    and no personal data; a rerun that finds nothing leaves it as it is. The files with the old
+    rows remain until someone deletes what ``tables.stale_folders`` lists.
     """
     groups = identity_groups(events).select(F.concat_ws(":", "id_kind", "id_value").alias("id"), "id_kind", "id_value", "group_id")
     asked = users.select(F.col("userid").alias("id_value")).distinct()

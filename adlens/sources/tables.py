@@ -12,8 +12,8 @@ it leaves the table as it was, and folders that no version names. A table may be
 computed from itself, as its files are never changed. A partition without rows is named without a
 folder.
 
-Old folders are never deleted here, so readers that started earlier can finish; removing them is
-left to whoever keeps the tables. One writer per table is assumed: a second one that would end
+Old folders are never deleted here, so readers that started earlier can finish; ``stale_folders``
+lists them for whoever keeps the tables. One writer per table is assumed: a second one that would end
 with the same version number fails. Read these tables with ``read_table``; Spark's own reader
 finds nothing in them, rather than old rows. Other Parquet folders can be read with it too.
 """
@@ -204,6 +204,33 @@ def _write(df: DataFrame, path: str, keys: list[str], partition: str, keep: bool
             progress("committed", key)
 
 
+def drop_days(spark: SparkSession, path: str, days: Iterable[str]) -> list[str]:
+    """Take partitions out of a table; those that it lacks are passed over. Returns those dropped."""
+    old = current_version(spark, path)
+    gone = sorted(old.runs.keys() & set(days)) if old else []
+    if gone:
+        runs = {day: run for day, run in old.runs.items() if day not in gone}
+        _commit(spark, path, Version(old.number + 1, old.partition, old.schema, runs), uuid.uuid4().hex)
+    return gone
+
+
+def stale_folders(spark: SparkSession, path: str) -> list[str]:
+    """Data folders that the newest version doesn't read: old rows and those of stopped runs.
+
+    Whoever keeps the table deletes them once no reader or writer is busy; rows that were erased
+    or are past their keeping time lie there until then.
+    """
+    version = current_version(spark, path)
+    live = set()
+    for key, run in version.runs.items() if version else ():
+        live.add(f"{RUN}={run}" + (f"/{_folder_name(spark, version.partition, key)}" if version.partition else ""))
+    found = []
+    for run in _list_names(spark, f"{path}/{DATA}"):
+        parts = [run] if version and version.partition is None else [f"{run}/{name}" for name in _list_names(spark, f"{path}/{DATA}/{run}") if "=" in name]
+        found += [f"{path}/{DATA}/{part}" for part in parts if part not in live]
+    return sorted(found)
+
+
 def stored_days(spark: SparkSession, path: str) -> set[str]:
     """The partitions of a table, those without rows included."""
     version = current_version(spark, path)

@@ -3,12 +3,18 @@ plain-Python reading of the same lines."""
 
 from __future__ import annotations
 
+import json
+import os
+from collections import Counter
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from adlens.plans import ingest
+from adlens.schemas import RAW_COLUMNS
 from adlens.sources import tables
-from adlens.sources.json_log import classify_lines, scan_log_lines
+from adlens.sources.json_log import classify_lines, field_types, scan_log_lines
 from tests.compare import assert_frames_match, duckdb_result
 from tests.json_reference import read_line
 
@@ -173,3 +179,29 @@ def test_reading_rules(spark):
         assert (found[line]["reason"], expected_reason) == (reason, reason), line
         if reason is None:
             assert {name: found[line][name] for name in fields} == fields
+
+
+def _json_type(value) -> str:
+    for kind, name in ((type(None), "null"), (bool, "boolean"), ((int, float), "number"), (str, "string"), (dict, "object")):
+        if isinstance(value, kind):
+            return name
+    return "array"
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_field_types_match_python_reading(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    expected = Counter()
+    for line in duckdb_result("SELECT batch_day, line FROM ad_log_lines", folder).itertuples(index=False):
+        if read_line(line.line)[0] not in ("blank", "malformed"):
+            expected.update((line.batch_day, field, _json_type(value)) for field, value in json.loads(line.line).items())
+    found = ingest.log_field_drift(spark, folder).collect()
+    assert {(r["batch_day"], r["field"], r["json_type"]): r["lines"] for r in found} == expected
+    assert {r["field"] for r in found if r["known"]} == {r["field"] for r in found} & set(RAW_COLUMNS)
+
+
+def test_field_types_of_odd_lines(spark):
+    lines = ['{"a":1,"\\u0061":"1","A":{"b":1},"c\\"":[],"d":" true","e":null,"f":-1.5,"g":true}', '{"a":1}{"a":2}', "[]", "x", None]
+    found = field_types(spark.createDataFrame([(line,) for line in lines], "line string")).collect()
+    expected = {"a": "string", "A": "object", 'c"': "array", "d": "string", "e": "null", "f": "number", "g": "boolean"}
+    assert len(found) == 7 and {r["field"]: r["json_type"] for r in found} == expected

@@ -20,6 +20,7 @@ from tests.test_ingest import expected_ingest
 REFERENCES = {
     kept.report_rejects_summary: kept.REPORT_REJECTS_SUMMARY_REFERENCE_SQL,
     privacy.masked_ingest_job: privacy.MASKED_INGEST_REFERENCE_SQL,
+    kept.ods_retention_job: kept.ODS_RETENTION_REFERENCE_SQL,
     attribution.click_attribution: attribution.CLICK_ATTRIBUTION_REFERENCE_SQL,
 }
 
@@ -92,6 +93,17 @@ def test_stopped_night_is_run_again(spark, sf0001, scratch, monkeypatch):
             assert_frames_match(found, expected)
 
 
+def test_a_day_stays_until_its_reports_are_stored(spark, scratch):
+    ods, region, kpis = (f"{scratch}/{name}" for name in ("ods", "region", "kpis"))
+    rows = spark.createDataFrame([(i, f"d{i}") for i in range(5)], "k int, dt string")
+    for path, last in ((ods, 5), (region, 5), (kpis, 1)):
+        tables.replace_days(rows, path, [f"d{i}" for i in range(last)])
+    assert kept.remove_old_days(spark, ods, 3, [region, kpis]) == ["d0"]
+    assert kept.remove_old_days(spark, ods, 3, [region, kpis]) == []
+    assert [path.rsplit("/", 1)[-1] for path in tables.stale_folders(spark, ods)] == ["dt=d0"]
+    assert tables.read_table(spark, ods).count() == 4 and not tables.stale_folders(spark, region)
+
+
 # ---------------------------------------------------------------- upserts into buckets
 
 
