@@ -76,9 +76,12 @@ class WordIds:
         return array(self.code, ids).tobytes()
 
     def learn(self, words: list[str]) -> None:
-        """Look up new words. Signs at the end of a word are tokens of their own: "end," is "end" and ","."""
+        """Look up new words. Signs at the end of a word are tokens of their own: "end," is "end" and ",".
+
+        Not so behind a letter such as "İ", whose small form ends in a mark that joins the sign.
+        """
         stems = [w.rstrip(SIGNS) for w in words]
-        stems = [s if s[-1:].isalnum() else w for w, s in zip(words, stems, strict=True)]
+        stems = [s if s[-1:].isalnum() and len(s[-1].lower()) == 1 else w for w, s in zip(words, stems, strict=True)]
         signs = [w[len(s) :] for w, s in zip(words, stems, strict=True)]
         stems = [s.lower() if s.isascii() else s for s in stems]
         self.stems.update((s, self.look_up(s)) for s in {*stems, *signs} - self.stems.keys())
@@ -120,7 +123,8 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 4096, end_id:
     little-endian 32-bit). Each text is followed by ``end_id``; a null text is an empty one.
     Sequences hold ``length`` tokens, or a smaller power of two at the end of a range of the
     curve. Repeated rows are packed each, and other columns are left out. ``length`` must be
-    a power of two. The tokenizer must split texts at spaces and line ends.
+    a power of two. The tokenizer must lower-case texts, split them at spaces and line ends, and
+    make each sign behind a word a token of its own; with another one the ids would be wrong.
     """
     if length < 1 or length & (length - 1):
         raise ValueError("length must be a power of two")
