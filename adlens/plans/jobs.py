@@ -113,7 +113,7 @@ def ods_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ODS table in runs that stop early, then resume to completion.
 
     The first run stops cleanly after two days; the second stops after its
-    write is staged but before any swap, as a killed job would; the third
+    write is done but before readers see it, as a killed job would; the third
     resumes.  The stored table is what one uninterrupted run writes.
     """
     path = new_work_dir(spark, "ods")
@@ -206,7 +206,7 @@ def upsert_by_key(current: DataFrame | None, batch: DataFrame, key: str | list[s
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the daily ODS batches in day order as upserts keyed by uuid.
 
-    The keyed table is persisted after every batch (staged and swapped, since
+    The keyed table is persisted after every batch (as a new version, since
     each version is computed from the previous one).
     """
     ods_path = stored_ods(spark, data_dir)
@@ -330,7 +330,7 @@ def ods_upsert_batch(spark: SparkSession, data_dir: str, day: str | None = None)
     """Merge a day's JSON batch (every batch day when None) into the stored ODS by uuid.
 
     For each merged day the stored rows whose uuid is not in the batch are
-    kept and every batch row is added; the day is then swapped in whole.
+    kept and every batch row is added; readers see the new day as a whole.
     """
     ods_path = stored_ods(spark, data_dir)
     lines = landed.ad_log_lines(spark, data_dir)

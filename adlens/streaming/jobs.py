@@ -96,7 +96,7 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restart_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the streaming ingest in the middle of a micro-batch, then restart it.
 
-    The first run is stopped after its first day is swapped in and before
+    The first run is stopped once readers see its rows and before
     the batch commits; the restart replays that batch from the checkpoint.
     The table equals that of one uninterrupted run.
     """
