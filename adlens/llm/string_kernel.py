@@ -35,20 +35,37 @@ def _folding() -> tuple[bytes, bytes]:
     return bytes(plain), bytes(dropped)
 
 
+class _OtherScripts(dict):
+    """For code points outside Latin-1, found once each: a letter is one of a to z by its number,
+    so that words of other scripts can be compared too; dashes and white space are spaces."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        if code < 256:
+            self[code] = char
+        elif char.isalpha():
+            self[code] = chr(ord("a") + code * 2654435761 % 2**32 % 26)
+        else:
+            self[code] = " " if char.isspace() or unicodedata.category(char) == "Pd" else ""
+        return self[code]
+
+
 _PLAIN, _DROPPED = _folding()
+_OTHERS = _OtherScripts()
 _OFFSETS = [(a, b) for b in range(2, MAX_SPAN) for a in range(1, b)]
 
 
 def folded_words(text: str) -> list[bytes]:
     """The words of a text as plain letters a to z.
 
-    Accents, digits and signs inside a word are left out, and four or more letters written
+    Accents, digits and signs inside a word are left out, hyphens too, while longer dashes part
+    words. Letters of other scripts stand for one of a to z each, and four or more letters written
     apart ("i d i o t") are one word.
     """
     try:
         raw = text.encode("latin-1")
     except UnicodeEncodeError:
-        raw = unicodedata.normalize("NFKD", text).encode("latin-1", "ignore")
+        raw = unicodedata.normalize("NFKD", text.lower()).translate(_OTHERS).encode("latin-1")
     letters = raw.translate(_PLAIN, _DROPPED)
     return _SPACED_LETTERS.sub(lambda m: m[0].replace(b" ", b""), letters).split()
 
