@@ -27,7 +27,7 @@ def ipv4_to_long(ip: str | Column) -> Column:
     """
     ip = _col(ip)
     parts = F.split(ip, r"\.")
-    octets = [F.get(parts, i).cast("bigint") for i in range(4)]
+    octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
     in_range = F.lit(True)
     for o in octets:
         in_range = in_range & (o <= 255)
