@@ -9,7 +9,8 @@ of its two lengths asks for. A shared n-gram with too few others behind it for a
 count, so a common passage that ends many short documents doesn't pair them all.
 
 Documents with equal sets are one from the start. Then each holder of an n-gram is compared
-with the n-gram's first holder, which joins large groups of near copies by a star of links.
+with the holder that has the fewest rarer n-grams, most often the text that the others were
+made from, which joins large groups of near copies by a star of links.
 Only pairs that are still in different groups remain to be compared, so the work doesn't
 grow with the square of a group's size, and no group is missed.
 """
@@ -27,8 +28,8 @@ from adlens.llm.storage import stored
 from adlens.llm.word_hashes import WordHashes
 from adlens.operators.components import connected_components
 
-#: Counters of n-gram frequencies. They are shared by hash, so their number doesn't grow with
-#: the corpus; they only steer the order, and any order gives the same links.
+#: Counters of n-gram frequencies in each of two rows. They are shared by hash, so their number
+#: doesn't grow with the corpus; they only steer the order, and any order gives the same links.
 COUNTERS = 2**18
 LONGEST = 4  # most shared n-grams that a prefix is made for
 COMPARISON = 5.0  # work of comparing a pair, in entries of an n-gram's list
@@ -49,19 +50,30 @@ def ngrams(text: str | None, n: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(mixed)
 
 
+def _counters(grams: np.ndarray) -> np.ndarray:
+    """The counter of each n-gram in both rows; a rare one seldom meets a frequent one in both."""
+    return np.stack([grams % COUNTERS, COUNTERS + (grams >> np.uint64(40)) % COUNTERS]).astype(np.int64)
+
+
 def _frequencies(documents: DataFrame, n: int) -> np.ndarray:
     """How often the n-grams of each counter occur in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
+        hashes, counts, held, size = WordHashes(), np.zeros(2 * COUNTERS, np.int64), [], 0
         for batch in batches:
             for text in batch.column("text"):
-                counts += np.bincount(ngrams(text.as_py(), n, hashes) % COUNTERS, minlength=COUNTERS)
+                held.append(ngrams(text.as_py(), n, hashes))
+                size += len(held[-1])
+                if size > COUNTERS:
+                    counts += np.bincount(_counters(np.concatenate(held)).ravel(), minlength=len(counts))
+                    held, size = [], 0
+        if held:
+            counts += np.bincount(_counters(np.concatenate(held)).ravel(), minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
     found = documents.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    out = np.zeros(COUNTERS)
+    out = np.zeros(2 * COUNTERS)
     table = found.toArrow()
     out[table.column("counter").to_numpy()] = table.column("n").to_numpy()
     # What chance puts on every counter isn't the frequency of one n-gram.
@@ -72,38 +84,44 @@ def _prefixes(documents: DataFrame, n: int, percent: int, frequencies: np.ndarra
     """Size and identity of each document's set, and its prefix from the rarest n-gram on.
 
     ``wanted`` is the number of shared n-grams that the prefix is made for; the last
-    ``wanted - 1`` of its entries are those that lengthen it.
+    ``wanted - 1`` of its entries are those that lengthen it. ``last`` is the place of its last
+    entry in the order of all n-grams.
     """
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, identities, prefixes, wanted = [], [], [], []
+            sizes, identities, prefixes, wanted, last = [], [], [], [], []
             for text in batch.column("text"):
                 own = ngrams(text.as_py(), n, hashes)
                 size = len(own)
                 shared = -(-percent * size // 100)  # the least that a link has in common
-                often = frequencies[own % COUNTERS]
-                order = np.lexsort((own, often))[: size - shared + LONGEST]
+                often = frequencies[_counters(own)].min(axis=0)
+                order = np.lexsort((own.view(np.int64), often))[: size - shared + LONGEST]
                 work = np.cumsum(often[order])
                 options = range(1, min(LONGEST, shared) + 1)
-                best = min(options, key=lambda k: work[size - shared + k - 1] * (1 + COMPARISON / k), default=0)
+                # Entries further behind only count for sets of another size, which are fewer.
+                apart = size - -(-2 * percent * size // (100 + percent))
+                best = min(options, key=lambda k: work[apart + k - 1] * (1 + COMPARISON / k), default=0)
                 sizes.append(size)
                 # Two sums of differently mixed hashes tell sets apart.
                 second = (own ^ (own >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
                 identities.append(np.array([own.sum(), (second ^ (second >> np.uint64(32))).sum()], np.uint64).tobytes())
-                prefixes.append(own[order[: size - shared + best]].view(np.int64) if size else own.view(np.int64))
+                taken = order[: size - shared + best]
+                prefixes.append(own[taken].view(np.int64))
                 wanted.append(best)
+                last.append({"often": often[taken[-1]], "gram": own[taken[-1]].astype(np.int64)} if size else None)
             columns = [
                 batch.column("doc_id"),
                 pa.array(sizes, pa.int64()),
                 pa.array(identities, pa.binary()),
                 pa.array(prefixes, pa.list_(pa.int64())),
                 pa.array(wanted, pa.int32()),
+                pa.array(last, pa.struct([("often", pa.float64()), ("gram", pa.int64())])),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "prefix", "wanted"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "prefix", "wanted", "last"])
 
-    schema = "doc_id long, n_shingles long, set_id binary, prefix array<long>, wanted int"
+    schema = "doc_id long, n_shingles long, set_id binary, prefix array<long>, wanted int, last struct<often: double, gram: long>"
     return stored(documents.select("doc_id", "text").mapInArrow(prefix, schema), "ngram-prefixes")
 
 
@@ -148,7 +166,7 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     entries = holders.select("node", "n_shingles", "wanted", F.posexplode("prefix").alias("at", "gram"), F.size("prefix").alias("length"))
     level = F.greatest(F.lit(1), F.col("at") - F.col("length") + F.col("wanted") + 1)  # the shortest prefix with the entry
     entries = entries.select("gram", "node", F.col("n_shingles").alias("size"), "wanted", level.alias("level"), "at")
-    first = F.min(F.struct("node", "size", "wanted", "level", "at"))
+    first = F.min(F.struct("at", "node", "size", "wanted", "level"))
     firsts = entries.groupBy("gram").agg(first.alias("first"), F.count("*").alias("holders"))
     shared = stored(entries.join(firsts.where("holders > 1").drop("holders"), "gram"), "ngram-entries")
 
@@ -164,20 +182,27 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
             f"and {100 + percent} * ({behind} + {wanted} - 1) >= {percent} * ({a}size + {b}size)"
         )
 
-    star = shared.where("node > first.node").where(counts("", "first."))
-    star = star.select(F.col("first.node").alias("u"), F.col("node").alias("v")).distinct()
+    star = shared.where("node != first.node").where(counts("", "first."))
+    star = star.select(F.least("first.node", "node").alias("u"), F.greatest("first.node", "node").alias("v")).distinct()
     links = stored(_alike(star, documents, n, percent), "ngram-links")
     nodes = classes.select("node")
     groups = stored(connected_components(nodes, links), "ngram-groups")
 
     # N-grams held by several groups: compare what isn't of the largest group there with the rest.
+    # A document shares at most what lies behind its prefix and the entries that others hold too. That
+    # is sure where the other prefix reaches as far in the order, or else holds for the other document.
+    held = shared.groupBy("node").agg(F.count("*").alias("held"))
+    behind = holders.select("node", "last", (F.col("n_shingles") - F.size("prefix")).alias("behind"))
+    most = held.join(behind, "node").select("node", "last", (F.col("behind") + F.col("held")).alias("most"))
     grouped = shared.drop("first").join(groups, "node")
     parts = grouped.groupBy("gram", "component").count()
     largest = parts.groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
-    mixed = stored(grouped.join(largest.where("groups > 1").drop("groups"), "gram"), "ngram-mixed")
+    mixed = grouped.join(largest.where("groups > 1").drop("groups"), "gram")
+    mixed = stored(mixed.join(most, "node"), "ngram-mixed")
     a, b = mixed.where("component != largest").alias("a"), mixed.alias("b")
     apart = "a.component != b.component and (b.component = b.largest or a.node < b.node)"
-    matches = a.join(b, (F.col("a.gram") == F.col("b.gram")) & F.expr(f"{apart} and {counts('a.', 'b.')}"))
+    enough = f"{100 + percent} * if(a.last <= b.last, a.most, b.most) >= {percent} * (a.size + b.size)"
+    matches = a.join(b, (F.col("a.gram") == F.col("b.gram")) & F.expr(f"{apart} and {counts('a.', 'b.')} and {enough}"))
     counted = matches.groupBy(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).agg(
         F.count("*").alias("matches"), F.first(F.least("a.wanted", "b.wanted")).alias("wanted")
     )

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Words whose hashes a worker remembers, and the longest of them.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 200_000
 KNOWN_LENGTH = 64
 
 
