@@ -8,8 +8,9 @@ cover (Kärkkäinen, "Fast BWT in small space by blockwise suffix sorting", 2007
 1. Positions whose remainder lies in a difference cover are the sample. Of two equal strings,
    a sampled position lies at the same place in both. Ranking the samples by their next bytes
    shows which of them repeat at all, so most suffixes are settled without being sorted.
-2. The others go to buckets by content, equal prefixes to the same one. Each task sorts one
-   bucket at a time and finds for each string the first document that has it.
+2. The others go to buckets by content, equal prefixes to the same one. Each task goes through
+   its buckets in order, some megabytes at a time, and finds for each string the first document
+   that has it. Between two steps it only holds the distinct strings of one bucket.
 
 Consecutive suffixes of one bucket travel as one piece of text, and a task sends a string that
 several of its documents share only once.
@@ -35,7 +36,8 @@ ANCHOR = 20
 #: Bits of the map of repeated samples that every executor gets, 32 MB; more repeats than it
 #: tells apart only send more suffixes to be sorted.
 MAP_BITS = 28
-CHUNK_BYTES = 4_000_000
+#: Text that a task looks at together; a longer document is looked at alone.
+CHUNK_BYTES = 2_000_000
 _ROOT = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(31).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -72,10 +74,10 @@ class _Chunk:
         self.keys = [r[:2] for r in rows]
         self.data = b"".join(r[2] for r in rows)
         self.text = np.frombuffer(self.data, np.uint8)
-        sizes = np.array([len(r[2]) for r in rows], np.int64)
-        self.starts = np.cumsum(sizes) - sizes
+        sizes = np.array([len(r[2]) for r in rows], np.int32)
+        self.starts = (np.cumsum(sizes) - sizes).astype(np.int32)
         self.owner = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
-        self.place = np.arange(len(self.text)) - self.starts[self.owner]
+        self.place = np.arange(len(self.text), dtype=np.int32) - self.starts[self.owner]
         self.left = sizes[self.owner] - self.place  # bytes up to the document's end
 
     def samples(self, width: int, length: int) -> np.ndarray:
@@ -117,12 +119,12 @@ def _repeated_samples(documents: DataFrame, length: int) -> np.ndarray:
             if len(chunk.text) < width:
                 continue
             found = np.sort(hasher.of(chunk.text, width)[chunk.samples(width, length)])
-            ends = np.searchsorted(found >> np.uint64(64 - bits), np.arange(2**bits + 1))
+            filled, starts = np.unique(found >> np.uint64(64 - bits), return_index=True)
             # The bucket tells the top bits, and 32 more tell its strings apart. Sorted ones have
             # small steps, which the shuffle compresses once equal bytes lie together.
             rest = (found << np.uint64(bits) >> np.uint64(32)).astype("<u4")
-            parts = [np.diff(rest[a:b], prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in pairwise(ends)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(2**bits), pa.int32()), pa.array(parts, pa.binary())], ["bucket", "samples"])
+            parts = [np.diff(rest[a:b], prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in pairwise([*starts, len(found)])]
+            yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(parts, pa.binary())], ["bucket", "samples"])
 
     def rank(bucket: pa.Table) -> pa.Table:
         steps = [np.frombuffer(p, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for p in bucket.column("samples").to_pylist()]
@@ -169,6 +171,20 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
+    """Settled runs, and the other pieces in their order, some megabytes at a time."""
+    for batch in batches:
+        settled = pc.is_null(batch.column("piece"))
+        done, batch = batch.filter(settled), batch.filter(pc.invert(settled))
+        ends = np.cumsum(pc.binary_length(batch.column("piece")).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1), batch.num_rows]
+        for a, b in pairwise(cuts):
+            part = batch.slice(a, b - a)
+            names = ("bucket", "doc_id", "text_id", "start", "piece")
+            yield done, list(zip(*(part.column(c).to_pylist() for c in names), strict=True))
+            done = done.slice(0, 0)
+
+
 def repeated_runs(documents: DataFrame, length: int = 50) -> DataFrame:
     """Bytes of each document that a string of ``length`` bytes in an earlier one covers.
 
@@ -212,48 +228,42 @@ def repeated_runs(documents: DataFrame, length: int = 50) -> DataFrame:
                 rows.append((bucket, *chunk.keys[chunk.owner[a]], chunk.place[a], b - a + length, chunk.data[a : b + length]))
             yield _pieces(rows)
 
-    def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns: list[list] = [[], [], [], []]
-        for batch in batches:
-            settled = pc.is_null(batch.column("piece"))
-            yield batch.filter(settled)
-            batch = batch.filter(pc.invert(settled))
-            for held, name in zip(columns, ("doc_id", "text_id", "start", "piece"), strict=True):
-                held += batch.column(name).to_pylist()
-        doc_ids, text_ids, places, pieces = columns
-        if not pieces:
-            return
+    def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _Hasher()
-        ids = np.array([_order((i,)) for i in doc_ids])
-        counts = np.array([len(p) - length + 1 for p in pieces])
-        strings = np.empty(counts.sum(), np.uint64)
-        filled = begin = 0
-        while begin < len(pieces):  # some megabytes of pieces at a time
-            end, size = begin, 0
-            while end < len(pieces) and (end == begin or size < CHUNK_BYTES):
-                size, end = size + len(pieces[end]), end + 1
-            sizes = counts[begin:end] + length - 1
-            inside = np.arange(size) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(counts[begin:end], sizes)
-            found = hasher.of(np.frombuffer(b"".join(pieces[begin:end]), np.uint8), length)[inside[: size - length + 1]]
-            strings[filled : filled + len(found)] = found
-            filled, begin = filled + len(found), end
-        piece = np.repeat(np.arange(len(pieces)), counts)
-        order = np.lexsort((ids[piece], strings))
-        first = np.flatnonzero(np.diff(strings[order], prepend=~strings[order[:1]]) != 0)
-        earliest = np.repeat(ids[piece[order[first]]], np.diff(np.append(first, len(order))))
-        again = np.zeros(len(strings), bool)
-        again[order] = ids[piece[order]] > earliest
-        at = np.flatnonzero(again)
-        offset = np.cumsum(counts) - counts
-        rows = []
-        for a, b in zip(*_runs(at, piece[at]), strict=True):
-            k = piece[a]
-            rows.append((None, doc_ids[k], text_ids[k], places[k] + a - offset[k], b - a + length, None))
-        yield _pieces(rows)
+        # Strings of the bucket that isn't over yet, each once, and the first document of each.
+        open_bucket, known, known_ids = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for settled, pieces in _blocks(batches):
+            yield settled
+            if not pieces:
+                continue
+            buckets, doc_ids, text_ids, places, texts = zip(*pieces, strict=True)
+            if buckets[0] != open_bucket:
+                known, known_ids = known[:0], known_ids[:0]
+            sizes = np.array([len(t) for t in texts])
+            piece = np.repeat(np.arange(len(texts)), sizes)
+            inside = np.arange(len(piece)) - (np.cumsum(sizes) - sizes)[piece]
+            at = np.flatnonzero(inside <= sizes[piece] - length)
+            piece, inside = piece[at], inside[at]
+            strings = np.append(known, hasher.of(np.frombuffer(b"".join(texts), np.uint8), length)[at])
+            ids = np.append(known_ids, np.array([_order((i,)) for i in doc_ids])[piece])
+            order = np.lexsort((ids, strings))
+            first = np.flatnonzero(np.diff(strings[order], prepend=~strings[order[:1]]) != 0)
+            again = np.zeros(len(strings), bool)
+            again[order] = ids[order] > np.repeat(ids[order[first]], np.diff(np.append(first, len(order))))
+            repeats = np.flatnonzero(again[len(known) :])
+            rows = []
+            for a, b in zip(*_runs(repeats, piece[repeats]), strict=True):
+                k = piece[a]
+                rows.append((None, doc_ids[k], text_ids[k], places[k] + inside[a], b - a + length, None))
+            yield _pieces(rows)
+            last = np.append(np.full(len(known), buckets[0] == buckets[-1]), (np.array(buckets) == buckets[-1])[piece])
+            kept = order[first][last[order[first]]]
+            open_bucket, known, known_ids = buckets[-1], strings[kept], ids[kept]
 
     # Runs that are settled already are spread over the buckets and pass through.
-    cuts = documents.mapInArrow(cut, PIECE).repartition("bucket")
-    return cuts.mapInArrow(sort_bucket, PIECE).select("doc_id", "text_id", "start", "size")
+    # Within a bucket, documents come in order, so that a string's first one is met first.
+    cuts = documents.mapInArrow(cut, PIECE).repartition("bucket").sortWithinPartitions("bucket", F.col("doc_id").asc_nulls_last())
+    return cuts.mapInArrow(sort_buckets, PIECE).select("doc_id", "text_id", "start", "size")
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
