@@ -194,7 +194,8 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     held = shared.groupBy("node").agg(F.count("*").alias("held"))
     behind = holders.select("node", "last", (F.col("n_shingles") - F.size("prefix")).alias("behind"))
     most = held.join(behind, "node").select("node", "last", (F.col("behind") + F.col("held")).alias("most"))
-    grouped = shared.drop("first").join(groups, "node")
+    # Pairs with an n-gram's first holder have been compared already.
+    grouped = shared.where("node != first.node").drop("first").join(groups, "node")
     parts = grouped.groupBy("gram", "component").count()
     largest = parts.groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
     mixed = grouped.join(largest.where("groups > 1").drop("groups"), "gram")
