@@ -8,26 +8,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.kpi import COUNT_MEASURES, MEASURES, kpi_rates, measure_predicates, paid_amount
+from adlens.functions.kpi import COUNT_MEASURES, KPI_INPUT_COLUMNS, MEASURES, kpi_rates, measure_predicates, paid_amount
 from adlens.functions.time import parse_event_time
 from adlens.operators.conform import conform
 from adlens.operators.enrich import ip_enrich
 from adlens.plans.ingest import INGEST_RESULT_COLUMNS, accepted_rows, rejected_lines
 from adlens.plans.jobs import StopRequested, upsert_by_key
-from adlens.plans.ods import STORED_FIELDS, STORED_SCHEMA, ods_reference_sql
+from adlens.plans.ods import STORED_FIELDS, STORED_SCHEMA, ods_reference_sql, with_unknown
 from adlens.plans.reports import KPI_MEASURES_REFERENCE_SQL, RATES_REFERENCE_SQL
 from adlens.session import new_work_dir
 from adlens.sources import landed, tables
 from adlens.streaming.sources import landed_stream
-from adlens.streaming.versions import version_deltas
+from adlens.streaming.versions import store_batch
 
-DAY_MS = 86_400_000
-# Versions of a (batch day, uuid) are accepted this long after the latest
-# batch day seen; state for older keys is dropped.
-DAY_STATE_HORIZON_DAYS = 8
 # Event-time tolerance of the hourly windows.
 HOURLY_WATERMARK = "6 days"
-HOURLY_WATERMARK_MS = 6 * DAY_MS
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -120,32 +115,42 @@ def stream_restart_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- running counts
 
 
-def _keyed_event_stream(spark: SparkSession, data_dir: str, landing_folder: str, max_files: int | None) -> DataFrame:
-    events = landed_stream(spark, landing_folder, landed.AD_EVENTS, max_files)
-    return events.where(F.col("uuid").isNotNull()).withColumn("day_ts", F.to_timestamp("batch_day", "yyyyMMdd"))
+def _keep_sums(
+    spark: SparkSession,
+    landing_folder: str,
+    max_files: int | None,
+    columns: list[str],
+    contributions: Callable[[DataFrame], DataFrame],
+    path: str,
+    groups: list[str],
+    measures: list[str],
+    **watermark: str,
+) -> None:
+    """Apply every event landed so far to the running sums at ``path``, then stop.
 
+    ``contributions`` adds ``groups`` and ``measures`` to the events, of which ``columns`` are read.
+    """
+    events = landed_stream(spark, landing_folder, landed.AD_EVENTS, max_files).where(F.col("uuid").isNotNull())
+    events = events.select("batch_day", "uuid", "ingest_seq", *columns)
 
-def _store_deltas(deltas: DataFrame, path: str, checkpoint: str) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tables.replace_days(batch.withColumn("batch_id", F.lit(str(batch_id))), path, [str(batch_id)], partition="batch_id")
-
-    _run(deltas.writeStream.foreachBatch(apply), checkpoint)
-
-
-def _region_deltas(spark: SparkSession, data_dir: str, landing_folder: str, max_files: int | None, measures: list[str]):
-    ev = _keyed_event_stream(spark, data_dir, landing_folder, max_files)
-    ev = ip_enrich(ev, landed.ip_region(spark, data_dir), landed.ip_geo(spark, data_dir))
-    ev = ev.withColumns({"region": F.coalesce("region", F.lit("unknown")), "city": F.coalesce("city", F.lit("unknown"))})
-    preds = measure_predicates()
-    values = {m: F.when(preds[m], 1).otherwise(0).cast("bigint") for m in COUNT_MEASURES if m in measures}
-    if "dsp_pay_money" in measures:
-        values["dsp_pay_money"] = paid_amount("winprice")
-        values["dsp_cost_money"] = paid_amount("adpayment")
-    ev = ev.withColumns(values).withColumn("dt", F.col("batch_day")).withWatermark("day_ts", f"{DAY_STATE_HORIZON_DAYS} days")
-    return version_deltas(
-        ev, ["batch_day", "uuid"], "ingest_seq", [("dt", "string"), ("region", "string"), ("city", "string")],
-        measures, "day_ts", DAY_STATE_HORIZON_DAYS * DAY_MS,
-    )
+        store_batch(spark, contributions(batch), batch_id, path, groups, measures, **watermark)
+
+    _run(events.writeStream.foreachBatch(apply), f"{path}-checkpoint")
+
+
+def _keep_region_sums(spark: SparkSession, data_dir: str, landing_folder: str, max_files: int | None, path: str, measures: list[str]) -> None:
+    ip_region, ip_geo = landed.ip_region(spark, data_dir), landed.ip_geo(spark, data_dir)
+    values = {}
+    if measures:
+        values = {m: F.when(holds, 1).otherwise(0).cast("bigint") for m, holds in measure_predicates().items()}
+        values |= {"dsp_pay_money": paid_amount("winprice"), "dsp_cost_money": paid_amount("adpayment")}
+
+    def contributions(events: DataFrame) -> DataFrame:
+        return with_unknown(ip_enrich(events, ip_region, ip_geo)).withColumns({"dt": F.col("batch_day"), **values})
+
+    columns = ["ip", *(KPI_INPUT_COLUMNS if measures else [])]
+    _keep_sums(spark, landing_folder, max_files, columns, contributions, path, ["dt", "region", "city"], measures)
 
 
 def running_region_counts(spark: SparkSession, delta_path: str) -> DataFrame:
@@ -157,8 +162,7 @@ def region_count_stream(spark: SparkSession, data_dir: str, landing_folder: str
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running event counts per day, region and city from the landed log as a stream."""
     path = new_work_dir(spark, "region-count-deltas")
-    deltas = _region_deltas(spark, data_dir, landing_folder or data_dir, max_files_per_trigger, [])
-    _store_deltas(deltas, path, f"{path}-checkpoint")
+    _keep_region_sums(spark, data_dir, landing_folder or data_dir, max_files_per_trigger, path, [])
     return running_region_counts(spark, path).select("dt", "region", "city", F.col("count").cast("bigint"))
 
 
@@ -177,8 +181,7 @@ def kpi_stream(spark: SparkSession, data_dir: str, landing_folder: str | None =
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-day KPI measures per region and city from the landed log as a stream."""
     path = new_work_dir(spark, "kpi-deltas")
-    deltas = _region_deltas(spark, data_dir, landing_folder or data_dir, max_files_per_trigger, MEASURES)
-    _store_deltas(deltas, path, f"{path}-checkpoint")
+    _keep_region_sums(spark, data_dir, landing_folder or data_dir, max_files_per_trigger, path, MEASURES)
     return running_kpis(spark, path)
 
 
@@ -187,34 +190,31 @@ def hourly_window_stream(spark: SparkSession, data_dir: str, landing_folder: str
     """Event-time hourly counts of events, requests, impressions and clicks.
 
     The watermark trails the latest event time by six days: later records
-    still count, older ones are dropped, and per-key state is released once
-    the watermark passes it.
+    still count, older ones are dropped, and stored versions are released once
+    the watermark is six days past them.
     """
-    ev = _keyed_event_stream(spark, data_dir, landing_folder or data_dir, max_files_per_trigger)
     t = parse_event_time("requestdate")
-    ev = ev.withColumns(
-        {
-            "event_ts": t.cast("timestamp"),
-            "window_start": F.date_format(F.date_trunc("hour", t), "yyyy-MM-dd HH:mm:ss"),
-            "requests": (F.col("requestmode") == 1).cast("bigint"),
-            "impressions": (F.col("requestmode") == 2).cast("bigint"),
-            "clicks": (F.col("requestmode") == 3).cast("bigint"),
-        }
-    ).withColumns({c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ["requests", "impressions", "clicks"]})
-    ev = ev.withColumn("event_ts", F.coalesce("event_ts", F.col("day_ts"))).withWatermark("event_ts", HOURLY_WATERMARK)
-    deltas = version_deltas(
-        ev, ["batch_day", "uuid"], "ingest_seq", [("window_start", "string")],
-        ["requests", "impressions", "clicks"], "event_ts", HOURLY_WATERMARK_MS, drop_late=True,
-    )
+    modes = {"requests": 1, "impressions": 2, "clicks": 3}
+
+    def contributions(events: DataFrame) -> DataFrame:
+        return events.withColumns(
+            {
+                "event_ts": F.coalesce(t.cast("timestamp"), F.to_timestamp("batch_day", "yyyyMMdd")),
+                "window_start": F.date_format(F.date_trunc("hour", t), "yyyy-MM-dd HH:mm:ss"),
+                **{name: F.coalesce((F.col("requestmode") == mode).cast("bigint"), F.lit(0)) for name, mode in modes.items()},
+            }
+        )
+
     path = new_work_dir(spark, "hourly-deltas")
-    _store_deltas(deltas, path, f"{path}-checkpoint")
+    _keep_sums(spark, landing_folder or data_dir, max_files_per_trigger, ["requestdate", "requestmode"], contributions, path,
+               ["window_start"], list(modes), time_col="event_ts", delay=HOURLY_WATERMARK)
     d = tables.read_table(spark, path)
     out = d.groupBy("window_start").agg(
         F.sum("d_rows").cast("bigint").alias("events"),
         F.sum("d_requests").cast("bigint").alias("requests"),
         F.sum("d_impressions").cast("bigint").alias("impressions"),
         F.sum("d_clicks").cast("bigint").alias("clicks"),
-    ).where(F.col("events") > 0)
+    ).where(F.col("window_start").isNotNull() & (F.col("events") > 0))
     return out.select(F.to_timestamp_ntz("window_start").alias("window_start"), "events", "requests", "impressions", "clicks")
 
 

@@ -1,116 +1,94 @@
-"""Latest-version state for streams of versioned records.
-
-A record key (batch day and uuid) may arrive several times; only its highest
-version counts.  ``version_deltas`` keeps, per key, the version in force and
-the group and measures it contributed, and emits signed delta rows: when a
-newer version arrives, a retraction of the old contribution and the new
-contribution.  Summing the deltas per group gives the measures over the
-latest versions, whatever the split into micro-batches.  State is dropped
-once the event-time watermark passes the key's horizon.
+"""Running sums over the latest version of each record, kept in stored tables.
+
+A record key (batch day and uuid) may arrive several times; only its highest version counts.
+``store_batch`` keeps what every version contributes, and per micro-batch the change of each group's
+sums: a newer version takes back what the one before it had added. Summing the changes gives the
+measures over the latest versions, whatever the split into micro-batches.
+
+A micro-batch compares its rows with the stored versions of its own batch days only. All that it
+stores carries its id, and it never reads versions of its own or later ids as earlier ones, so
+running it again after a failure replaces the same rows by the same rows.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from adlens.operators.dedupe import latest_per_key
+from adlens.sources import tables
 
-STATE_SCHEMA = "seq long, grp string, vals string"
+KEY = ["batch_day", "uuid"]
+ORDER = "ingest_seq"
+PART = "part"
 
 
-def delta_schema(group_cols: list[tuple[str, str]], measures: list[str]) -> str:
-    cols = [f"`{n}` {t}" for n, t in group_cols] + ["d_rows long"]
-    for m in measures:
-        cols += [f"`d_{m}` long", f"`n_{m}` long"]
-    return ", ".join(cols)
+def versions_path(path: str) -> str:
+    return f"{path}-versions"
+
 
+def _part(part: str) -> tuple[str, int]:
+    """The batch day and the micro-batch id of a part of the versions table."""
+    day, batch_id = part.rsplit("-", 1)
+    return day, int(batch_id)
 
-def version_deltas(
-    stream: DataFrame,
-    key_cols: list[str],
-    order_col: str,
-    group_cols: list[tuple[str, str]],
+
+def _within_watermark(spark: SparkSession, batch: DataFrame, earlier: list[str], path: str, time_col: str, delay: str) -> DataFrame:
+    """The rows of ``batch`` at most ``delay`` behind the latest time of ``earlier`` parts.
+
+    Versions as far behind the watermark again can't be replaced any more and leave the table.
+    """
+    latest = F.max(F.col(time_col))
+    times = tables.read_table(spark, path, only=earlier).groupBy(PART).agg(latest.alias("latest"))
+    mark = F.max("latest").over(Window.partitionBy()) - F.expr(f"INTERVAL {delay}")
+    found = times.select(PART, mark.alias("mark"), (F.col("latest") < mark - F.expr(f"INTERVAL {delay}")).alias("old")).collect()
+    tables.drop_days(spark, path, [r[PART] for r in found if r["old"]])
+    marks = [r["mark"] for r in found if r["mark"] is not None]
+    return batch.where(F.col(time_col) >= F.lit(marks[0])) if marks else batch
+
+
+def store_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    groups: list[str],
     measures: list[str],
-    time_col: str,
-    horizon_ms: int,
-    drop_late: bool = False,
-) -> DataFrame:
-    """Signed contributions of the latest version of each key.
-
-    A key's rows are scanned batch by batch keeping only the best version, so
-    a key with many copies needs memory for one Arrow batch, not for all its
-    rows.  ``stream`` must carry a watermark on ``time_col``.  A version whose group
-    columns are all NULL contributes nothing (it only retracts).  With
-    ``drop_late`` a version older than the watermark is ignored.
+    time_col: str | None = None,
+    delay: str | None = None,
+) -> None:
+    """Store the versions of a micro-batch, and at ``path`` how they change the sums per group.
+
+    ``batch`` has the key, ``ingest_seq``, ``groups`` and the bigint ``measures``. The changes are
+    ``d_rows``, and for each measure its sum ``d_<m>`` and its count of values ``n_<m>``. With
+    ``time_col`` and ``delay``, rows that far behind the latest time stored are left out.
     """
-    group_names = [n for n, _ in group_cols]
-
-    # The step and its helper are closures, shipped to the executors by value:
-    # they need only pandas and json there, not this package.
-    def plain(v):
-        if v is None:
-            return None
-        try:
-            if pd.isna(v):
-                return None
-        except (TypeError, ValueError):
-            pass
-        return v.item() if hasattr(v, "item") else v
-
-    out_cols = group_names + ["d_rows"] + [c for m in measures for c in (f"d_{m}", f"n_{m}")]
-    carried = list(dict.fromkeys([order_col, time_col] + group_names + measures))
-
-    def epoch_ms(ts) -> int:
-        return int(pd.Timestamp(ts).value // 1_000_000)
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        wm = state.getCurrentWatermarkMs() if drop_late else None
-        for batch in batches:
-            if drop_late:
-                ms = pd.to_datetime(batch[time_col]).astype("int64") // 1_000_000
-                batch = batch[~(ms < wm).to_numpy()]
-            if batch.empty:
-                continue
-            i = int(batch[order_col].to_numpy().argmax())
-            if best is None or int(batch[order_col].iat[i]) > best[order_col]:
-                best = {c: plain(batch[c].iat[i]) for c in carried}
-                best[order_col] = int(best[order_col])
-        if best is None:
-            return
-        seq = best[order_col]
-        old = state.get if state.exists else None
-        if old is not None and seq <= old[0]:
-            return
-        out = {c: [] for c in out_cols}
-
-        def emit(groups, values, sign):
-            for n, g in zip(group_names, groups):
-                out[n].append(g)
-            out["d_rows"].append(sign)
-            for m, x in zip(measures, values):
-                out[f"d_{m}"].append(sign * (x or 0))
-                out[f"n_{m}"].append(sign if x is not None else 0)
-
-        if old is not None and old[1] is not None:
-            emit(json.loads(old[1]), json.loads(old[2]), -1)
-        g_new = [best[c] for c in group_names]
-        v_new = [None if best[m] is None else int(best[m]) for m in measures]
-        has_group = any(x is not None for x in g_new)
-        if has_group:
-            emit(g_new, v_new, 1)
-        state.update((seq, json.dumps(g_new) if has_group else None, json.dumps(v_new)))
-        state.setTimeoutTimestamp(epoch_ms(best[time_col]) + horizon_ms)
-        if out["d_rows"]:
-            yield pd.DataFrame(out, columns=out_cols)
-
-    cols = list(dict.fromkeys(key_cols + [order_col, time_col] + group_names + measures))
-    return stream.select(*cols).groupBy(*key_cols).applyInPandasWithState(
-        step, delta_schema(group_cols, measures), STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    versions = versions_path(path)
+    days = {r[0] for r in batch.select("batch_day").distinct().collect()}
+    earlier = [p for p in tables.stored_days(spark, versions) if _part(p)[1] < batch_id]
+    if time_col and earlier:
+        batch = _within_watermark(spark, batch, earlier, versions, time_col, delay)
+    own = [f"{day}-{batch_id}" for day in days]
+    columns = list(dict.fromkeys([*KEY, ORDER, *([time_col] if time_col else []), *groups, *measures]))
+    rows = batch.select(*columns, F.concat("batch_day", F.lit(f"-{batch_id}")).alias(PART))
+    tables.replace_days(rows, versions, own, partition=PART)
+
+    changes = _changes(spark, versions, own, [p for p in tables.stored_days(spark, versions) if p in earlier and _part(p)[0] in days])
+    sums = [F.sum("sign").alias("d_rows")]
+    for m in measures:
+        sums.append(F.sum(F.col("sign") * F.coalesce(m, F.lit(0))).alias(f"d_{m}"))
+        sums.append(F.sum(F.when(F.col(m).isNotNull(), F.col("sign")).otherwise(0)).alias(f"n_{m}"))
+    deltas = changes.groupBy(*groups).agg(*sums).withColumn("batch_id", F.lit(str(batch_id)))
+    tables.replace_days(deltas, path, [str(batch_id)], partition="batch_id")
+
+
+def _changes(spark: SparkSession, path: str, own: list[str], earlier: list[str]) -> DataFrame:
+    """Versions that come into force (``sign`` 1) and those that they replace (-1)."""
+    new = latest_per_key(tables.read_table(spark, path, only=own), KEY, ORDER).withColumn("sign", F.lit(1))
+    if not earlier:
+        return new
+    old = latest_per_key(tables.read_table(spark, path, only=earlier), KEY, ORDER).withColumn("sign", F.lit(-1))
+    per_key = Window.partitionBy(*KEY)
+    newest, replaced = (F.max(F.when(F.col("sign") == sign, F.col(ORDER))).over(per_key) for sign in (1, -1))
+    both = new.unionByName(old).withColumns({"newest": newest, "replaced": replaced})
+    return both.where(F.col("replaced").isNull() | (F.col("newest") > F.col("replaced")))

@@ -7,10 +7,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from adlens.plans.jobs import StopRequested
 from adlens.sources import landed, tables
 from adlens.streaming import jobs as sj
+from adlens.streaming.versions import store_batch, versions_path
 from tests.compare import assert_frames_match, assert_matches_reference
 from tests.test_ingest import expected_ingest
 
@@ -89,3 +92,31 @@ def test_counts_over_many_batches(spark, odd, scratch, query, sql):
 def test_kpi_and_hourly_single_batch(spark, sf001):
     assert_matches_reference(sj.kpi_stream(spark, sf001), sj.KPI_STREAM_REFERENCE_SQL, sf001)
     assert_matches_reference(sj.hourly_window_stream(spark, sf001), sj.HOURLY_WINDOW_STREAM_REFERENCE_SQL, sf001)
+
+
+def made_up_versions(spark, rows):
+    """Rows (uuid, ingest_seq, event day, place) of one batch day, made up for the test."""
+    rows = spark.createDataFrame(rows, "uuid string, ingest_seq bigint, day string, place string")
+    return rows.selectExpr("'20260510' AS batch_day", "uuid", "ingest_seq", "to_timestamp(day) AS at", "place", "ingest_seq AS seqs")
+
+
+def stored_sums(spark, path):
+    rows = tables.read_table(spark, path).groupBy("place").agg(F.sum("d_rows").alias("n"), F.sum("d_seqs").alias("s")).collect()
+    return {r.place: (r.n, r.s) for r in rows if r.n}
+
+
+def test_running_sums_follow_versions_and_replays(spark, scratch):
+    path = f"{scratch}/sums"
+    first = made_up_versions(spark, [("a", 1, "2026-05-10", "x"), ("b", 5, "2026-05-10", "x"), ("b", 5, "2026-05-10", "x")])
+    second = made_up_versions(spark, [("a", 3, "2026-05-10", "y"), ("b", 4, "2026-05-10", "y"), ("c", 6, "2026-05-10", "y")])
+    for batch_id, batch in ((0, first), (0, first), (1, second), (1, second)):
+        store_batch(spark, batch, batch_id, path, ["place"], ["seqs"])
+    assert stored_sums(spark, path) == {"x": (1, 5), "y": (2, 9)}
+
+
+def test_running_counts_call_no_python_per_record(spark, sf0001, monkeypatch):
+    def refuse(*_args, **_kw):
+        raise AssertionError("a Python call per record key")
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", refuse)
+    assert_matches_reference(sj.region_count_stream(spark, sf0001), sj.REGION_COUNT_STREAM_REFERENCE_SQL, sf0001)
