@@ -120,3 +120,12 @@ def test_running_counts_call_no_python_per_record(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(GroupedData, "applyInPandasWithState", refuse)
     assert_matches_reference(sj.region_count_stream(spark, sf0001), sj.REGION_COUNT_STREAM_REFERENCE_SQL, sf0001)
+
+
+def test_running_sums_leave_out_what_is_behind_the_watermark(spark, scratch):
+    path = f"{scratch}/sums"
+    batches = [[("a", 1, "2026-05-10", "x")], [("b", 2, "2026-05-30", "x")], [("c", 3, "2026-05-23", "x"), ("d", 4, "2026-05-25", "x")]]
+    for batch_id, rows in enumerate(batches):
+        store_batch(spark, made_up_versions(spark, rows), batch_id, path, ["place"], ["seqs"], time_col="at", delay="6 days")
+    assert stored_sums(spark, path) == {"x": (3, 7)}
+    assert tables.stored_days(spark, versions_path(path)) == {"20260510-1", "20260510-2"}
