@@ -129,3 +129,13 @@ def test_running_sums_leave_out_what_is_behind_the_watermark(spark, scratch):
         store_batch(spark, made_up_versions(spark, rows), batch_id, path, ["place"], ["seqs"], time_col="at", delay="6 days")
     assert stored_sums(spark, path) == {"x": (3, 7)}
     assert tables.stored_days(spark, versions_path(path)) == {"20260510-1", "20260510-2"}
+
+
+def test_running_sums_count_values_without_nulls(spark, scratch):
+    path = f"{scratch}/sums"
+    rows = made_up_versions(spark, [("a", 1, "2026-05-10", "x")])
+    store_batch(spark, rows, 0, path, ["place"], ["seqs"])
+    newer = rows.selectExpr("batch_day", "uuid", "2L AS ingest_seq", "place", "CAST(NULL AS bigint) AS seqs")
+    store_batch(spark, newer, 1, path, ["place"], ["seqs"])
+    sums = tables.read_table(spark, path).agg(F.sum("d_rows"), F.sum("d_seqs"), F.sum("n_seqs")).first()
+    assert tuple(sums) == (1, 0, 0)
