@@ -161,8 +161,17 @@ def test_identity_tag_merge_matches_brute_force(spark, odd):
     assert_frames_match(identity.identity_tag_merge(spark, odd).toPandas(), expected)
 
 
-@pytest.mark.parametrize("text,expected", [("a, b|c，d ,,  ", ["a", "b", "c", "d"]), (" x　|", ["x"]), (None, [])])
+@pytest.mark.parametrize("text,expected", [("a, b|c，d ,,  ", ["a", "b", "c", "d"]), (" x　|", ["x"]), (" y z |  , w", ["y z", "w"]), (None, [])])
 def test_keyword_split(spark, text, expected):
     df = spark.createDataFrame([(text,)], "keywords string")
     got = df.select(identity.keyword_list().alias("k")).first().k
     assert (got or []) == expected
+
+
+def _optimized_plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tags_of_a_row_are_built_once(spark, sf001):
+    # A filter on the size of the tags would build them again.
+    assert "size(" not in _optimized_plan(identity.device_tags(spark, sf001))
