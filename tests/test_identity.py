@@ -175,3 +175,7 @@ def _optimized_plan(df) -> str:
 def test_tags_of_a_row_are_built_once(spark, sf001):
     # A filter on the size of the tags would build them again.
     assert "size(" not in _optimized_plan(identity.device_tags(spark, sf001))
+
+
+def test_tag_merge_needs_no_distinct_count(spark, sf001):
+    assert "count(distinct" not in _optimized_plan(identity.identity_tag_merge(spark, sf001))
