@@ -92,3 +92,29 @@ def test_stream_reads_a_folder_of_part_files(spark, scratch):
     query = query.option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True)
     query.start().awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 20
+
+
+@pytest.mark.parametrize("rewrite_at", [0, 0.25, 1e9])
+def test_upserts_store_few_rows_beside_many(spark, scratch, rewrite_at):
+    path, stored = f"{scratch}/t", {i: "old" for i in range(2000)}
+
+    def rows(values: dict):
+        return spark.createDataFrame([(k, v, f"p{k % 2}") for k, v in values.items()], "k int, v string, dt string")
+
+    tables.replace_days(rows(stored), path, ["p0", "p1", "empty"])
+    for n, batch in enumerate([{4: "a", 3000: "a"}, {4: "b", 7: None}, {4: "b", 7: None}, {3000: "c", 8: "c"}]):
+        days = tables.upsert_days(rows(batch), path, [f"p{k % 2}" for k in batch], "k", rewrite_at=rewrite_at)
+        stored |= batch
+        found = tables.read_table(spark, path)
+        assert sorted((r["k"], r["v"] or "") for r in found.collect()) == sorted((k, v or "") for k, v in stored.items())
+        assert sorted(r["v"] or "" for r in tables.read_table(spark, path, "v string").collect()) == sorted(v or "" for v in stored.values())
+        runs = tables.current_version(spark, path).runs
+        written = {run[1] if isinstance(run, list) else run for run in (runs[day] for day in days)}
+        assert len(written) == 1
+        if n == 0 or rewrite_at > 1:
+            assert spark.read.parquet(f"{path}/_data/_run={written.pop()}").count() <= 4
+    live = {day: runs[day] if isinstance(runs[day], list) else [runs[day]] for day in ("p0", "p1")}
+    assert {len(names) for names in live.values()} == {1 if rewrite_at == 0 else 2}
+    assert not set(tables.stale_folders(spark, path)) & {f"{path}/_data/_run={run}/dt={day}" for day in live for run in live[day]}
+    tables.replace_days(rows({0: "x"}), path, ["p0"])
+    assert sorted(r["k"] for r in tables.read_table(spark, path, only=["p0"]).collect()) == [0]
