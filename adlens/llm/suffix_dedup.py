@@ -2,13 +2,14 @@
 
 Every position of a text begins a suffix, and a string of ``length`` bytes repeats where two
 suffixes share so long a prefix. Sorting all suffixes at once would take many times the
-corpus, so the work goes block by block, as in suffix-array construction with a difference
-cover (Kärkkäinen, "Fast BWT in small space by blockwise suffix sorting", 2007):
-
-1. Positions whose remainder lies in a difference cover are the sample. Of two equal strings,
-   a sampled position lies at the same place in both. Ranking the samples by their next bytes
-   shows which of them repeat at all, so most suffixes are settled without being sorted.
-2. The others go to buckets by content, equal prefixes to the same one. Each task goes through
+corpus, so the work goes block by block, as in suffix sorting with a synchronizing set (Kempa
+and Kociumaka, "String synchronizing sets", 2019):
+
+1. A few positions are the sample. The bytes around a position alone decide whether it is taken,
+   so equal strings have a sampled position at the same place. Ranking the samples by their next
+   bytes shows which of them several documents share, so most suffixes are settled without being
+   sorted.
+2. The others go to buckets by their sample, equal prefixes to the same one. Each task goes through
    its buckets in order, some megabytes at a time, and finds for each string the first document
    that has it. Between two steps it only holds the distinct strings of one bucket.
 
@@ -28,13 +29,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PERIOD = 21
-#: Each difference from 1 to 20 occurs once between two of these, modulo 21.
-COVER = (0, 1, 4, 14, 16)
-#: Bytes of the string inside a suffix's prefix that names its bucket.
+#: Bytes that a sample is ranked by. Of those inside a suffix's prefix, the sample with the least
+#: hash names its bucket.
 ANCHOR = 20
-#: Bits of the map of repeated samples that every executor gets, 32 MB; more repeats than it
-#: tells apart only send more suffixes to be sorted.
+#: Bits of the map of shared samples that every executor gets, 32 MB; more of them than it tells
+#: apart only send more suffixes to be sorted.
 MAP_BITS = 28
 #: Text that a task looks at together; a longer document is looked at alone.
 CHUNK_BYTES = 2_000_000
@@ -80,10 +79,10 @@ class _Chunk:
         self.place = np.arange(len(self.text), dtype=np.int32) - self.starts[self.owner]
         self.left = sizes[self.owner] - self.place  # bytes up to the document's end
 
-    def samples(self, width: int, length: int) -> np.ndarray:
-        """Sampled positions in documents long enough to repeat anything."""
-        cover = np.isin(np.arange(PERIOD), COVER)
-        return np.flatnonzero(cover[self.place % PERIOD] & (self.left >= width) & (self.left + self.place >= length))
+    def suffixes(self, hasher: _Hasher, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions with ``length`` bytes up to their document's end, and the hash of the sample of each."""
+        at = np.flatnonzero(self.left >= length)
+        return at, _least_of_next(hasher.of(self.text, ANCHOR), length - ANCHOR + 1)[at]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
@@ -106,19 +105,29 @@ def _order(row: tuple) -> int:
     return 2**63 - 1 if row[0] is None else row[0]
 
 
-def _repeated_samples(documents: DataFrame, length: int) -> np.ndarray:
-    """A map of the sampled strings that occur more than once, by the low bits of their hashes."""
-    width = length - PERIOD + 1
+def _spread(samples: np.ndarray) -> np.ndarray:
+    """Other hashes of the samples, as the least of several are small."""
+    return (samples ^ (samples >> np.uint64(32))) * np.uint64(_ROOT)
+
+
+def _shared_samples(documents: DataFrame, length: int) -> np.ndarray:
+    """A map of the samples that more than one document has, by the high bits of their hashes."""
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Buckets of about 16 MB of samples.
-    bits = min(MAP_BITS - 3, max(6, math.ceil(math.log2(total / 2**24 + 1))))
+    bits = min(MAP_BITS - 3, max(6, math.ceil(math.log2(total / 2**26 + 1))))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _Hasher()
         for chunk in _chunks(batches):
-            if len(chunk.text) < width:
+            if len(chunk.text) < length:
                 continue
-            found = np.sort(hasher.of(chunk.text, width)[chunk.samples(width, length)])
+            at, samples = chunk.suffixes(hasher, length)
+            first, _ = _runs(np.arange(len(at)), samples, chunk.owner[at])
+            found, owner = _spread(samples[first]), chunk.owner[at[first]]
+            order = np.lexsort((owner, found))
+            found, owner = found[order], owner[order]
+            # A document's own repeats don't count.
+            found = found[np.append(True, (np.diff(found) != 0) | (np.diff(owner) != 0))[: len(found)]]
             filled, starts = np.unique(found >> np.uint64(64 - bits), return_index=True)
             # The bucket tells the top bits, and 32 more tell its strings apart. Sorted ones have
             # small steps, which the shuffle compresses once equal bytes lie together.
@@ -161,17 +170,27 @@ def _runs(positions: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndar
     return positions[np.append(0, at + 1)], positions[np.append(at, len(positions) - 1)]
 
 
-PIECE = "bucket long, doc_id long, text_id long, start long, size long, piece binary"
+#: Short fields, as they are a good part of what is shuffled. A piece's size is that of its text.
+PIECE = "bucket int, doc_id long, text_id int, start long, size long, piece binary"
 
 
-def _pieces(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64()] * 5 + [pa.binary()]
-    columns = zip(*rows, strict=True) if rows else [[]] * 6
-    names = ["bucket", "doc_id", "text_id", "start", "size", "piece"]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+def _pieces(keys: pa.RecordBatch, row: np.ndarray, start: np.ndarray, size: np.ndarray | None, bucket: np.ndarray, piece: pa.Array | None = None) -> pa.RecordBatch:
+    """Runs of the documents that ``row`` names in ``keys``; those without a text are settled."""
+    row = pa.array(row)
+    columns = [pa.array(bucket.astype(np.int32)), keys.column("doc_id").take(row), keys.column("text_id").take(row), pa.array(start.astype(np.int64))]
+    columns += [pa.nulls(len(row), pa.int64()) if size is None else pa.array(size.astype(np.int64))]
+    columns += [pa.nulls(len(row), pa.binary()) if piece is None else piece]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id", "text_id", "start", "size", "piece"])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
+def _slices(text: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
+    """``text[start : start + size]`` for each start; slices may overlap."""
+    ends = np.append(0, np.cumsum(size))
+    data = text[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
     """Settled runs, and the other pieces in their order, some megabytes at a time."""
     for batch in batches:
         settled = pc.is_null(batch.column("piece"))
@@ -179,54 +198,49 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         ends = np.cumsum(pc.binary_length(batch.column("piece")).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1), batch.num_rows]
         for a, b in pairwise(cuts):
-            part = batch.slice(a, b - a)
-            names = ("bucket", "doc_id", "text_id", "start", "piece")
-            yield done, list(zip(*(part.column(c).to_pylist() for c in names), strict=True))
+            yield done, batch.slice(a, b - a)
             done = done.slice(0, 0)
 
 
+def _earlier(strings: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a smaller id has the same string, and the place of each string's least id."""
+    order = np.lexsort((ids, strings))
+    first = np.flatnonzero(np.diff(strings[order], prepend=~strings[order[:1]]) != 0)
+    again = np.zeros(len(strings), bool)
+    again[order] = ids[order] > np.repeat(ids[order[first]], np.diff(np.append(first, len(order))))
+    return again, order[first]
+
+
 def repeated_runs(documents: DataFrame, length: int = 50) -> DataFrame:
     """Bytes of each document that a string of ``length`` bytes in an earlier one covers.
 
-    ``documents`` has doc_id, text_id and text. Returns doc_id, text_id, start and size of runs,
+    ``documents`` has doc_id, text_id (int) and text. Returns doc_id, text_id, start and size of runs,
     which may overlap. Earlier is a smaller doc_id; documents without one come last.
     """
-    width = length - PERIOD + 1
-    if width < ANCHOR:
-        raise ValueError(f"length must be at least {PERIOD + ANCHOR - 1}")
+    if length < ANCHOR:
+        raise ValueError(f"length must be at least {ANCHOR}")
     spark = documents.sparkSession
-    repeated = spark.sparkContext.broadcast(_repeated_samples(documents, length))
+    shared = spark.sparkContext.broadcast(_shared_samples(documents, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, marks = _Hasher(), repeated.value
+        hasher, marks = _Hasher(), shared.value
         for chunk in _chunks(batches):
             if len(chunk.text) < length:
                 continue
-            short = hasher.of(chunk.text, width)
-            sampled = chunk.samples(width, length)
-            low = (short[sampled] >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-            sampled = sampled[marks[low >> 3] >> (7 - (low & 7)) & 1 > 0]
-            before = np.zeros(len(chunk.text) + PERIOD + 1, np.int32)
-            before[sampled + 1] = 1
-            before = np.cumsum(before)
-            open_ones = before[PERIOD : len(chunk.text) + PERIOD] > before[: len(chunk.text)]
-            at = np.flatnonzero(open_ones & (chunk.left >= length))
-            strings, owner = hasher.of(chunk.text, length)[at], chunk.owner[at]
-            # Sorted by string and document: all but the first document's are settled here.
-            order = np.lexsort((owner, strings))
-            first = np.flatnonzero(np.diff(strings[order], prepend=~strings[order[:1]]) != 0)
-            earliest = np.repeat(owner[order[first]], np.diff(np.append(first, len(order))))
-            settled = np.zeros(len(at), bool)
-            ids = np.array([_order(k) for k in chunk.keys])
-            settled[order] = ids[owner[order]] > ids[earliest]
-            rows = []
-            for a, b in zip(*_runs(at[settled], owner[settled]), strict=True):
-                rows.append((a, *chunk.keys[chunk.owner[a]], chunk.place[a], b - a + length, None))
-            least = _least_of_next(hasher.of(chunk.text, ANCHOR), length - ANCHOR + 1)[at].view(np.int64)
-            for a, b in zip(*_runs(at[~settled], owner[~settled], least[~settled]), strict=True):
-                bucket = least[np.searchsorted(at, a)]
-                rows.append((bucket, *chunk.keys[chunk.owner[a]], chunk.place[a], b - a + length, chunk.data[a : b + length]))
-            yield _pieces(rows)
+            at, samples = chunk.suffixes(hasher, length)
+            high = (_spread(samples) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+            kept = marks[high >> 3] >> (7 - (high & 7)) & 1 > 0
+            at, buckets = at[kept], _spread(samples[kept]) >> np.uint64(32)
+            owner = chunk.owner[at]
+            doc_ids, text_ids = zip(*chunk.keys, strict=True)
+            keys = pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(text_ids, pa.int32())], ["doc_id", "text_id"])
+            # All but the first document's strings are settled here.
+            settled, _ = _earlier(hasher.of(chunk.text, length)[at], np.array([_order(k) for k in chunk.keys])[owner])
+            a, b = _runs(at[settled], owner[settled])
+            yield _pieces(keys, chunk.owner[a], chunk.place[a], b - a + length, a)
+            a, b = _runs(at[~settled], owner[~settled], buckets[~settled])
+            texts = _slices(chunk.text, a, b - a + length)
+            yield _pieces(keys, chunk.owner[a], chunk.place[a], None, buckets[np.searchsorted(at, a)], texts)
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _Hasher()
@@ -234,30 +248,26 @@ def repeated_runs(documents: DataFrame, length: int = 50) -> DataFrame:
         open_bucket, known, known_ids = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for settled, pieces in _blocks(batches):
             yield settled
-            if not pieces:
+            if not pieces.num_rows:
                 continue
-            buckets, doc_ids, text_ids, places, texts = zip(*pieces, strict=True)
+            buckets, places = (pieces.column(c).to_numpy() for c in ("bucket", "start"))
+            doc_ids = pieces.column("doc_id").fill_null(_order((None,))).to_numpy()
             if buckets[0] != open_bucket:
                 known, known_ids = known[:0], known_ids[:0]
-            sizes = np.array([len(t) for t in texts])
-            piece = np.repeat(np.arange(len(texts)), sizes)
+            sizes = pc.binary_length(pieces.column("piece")).to_numpy().astype(np.int64)
+            text = np.frombuffer(b"".join(pieces.column("piece").to_pylist()), np.uint8)
+            piece = np.repeat(np.arange(len(sizes)), sizes)
             inside = np.arange(len(piece)) - (np.cumsum(sizes) - sizes)[piece]
             at = np.flatnonzero(inside <= sizes[piece] - length)
             piece, inside = piece[at], inside[at]
-            strings = np.append(known, hasher.of(np.frombuffer(b"".join(texts), np.uint8), length)[at])
-            ids = np.append(known_ids, np.array([_order((i,)) for i in doc_ids])[piece])
-            order = np.lexsort((ids, strings))
-            first = np.flatnonzero(np.diff(strings[order], prepend=~strings[order[:1]]) != 0)
-            again = np.zeros(len(strings), bool)
-            again[order] = ids[order] > np.repeat(ids[order[first]], np.diff(np.append(first, len(order))))
+            strings = np.append(known, hasher.of(text, length)[at])
+            ids = np.append(known_ids, doc_ids[piece])
+            again, first = _earlier(strings, ids)
             repeats = np.flatnonzero(again[len(known) :])
-            rows = []
-            for a, b in zip(*_runs(repeats, piece[repeats]), strict=True):
-                k = piece[a]
-                rows.append((None, doc_ids[k], text_ids[k], places[k] + inside[a], b - a + length, None))
-            yield _pieces(rows)
-            last = np.append(np.full(len(known), buckets[0] == buckets[-1]), (np.array(buckets) == buckets[-1])[piece])
-            kept = order[first][last[order[first]]]
+            a, b = _runs(repeats, piece[repeats])
+            yield _pieces(pieces, piece[a], places[piece[a]] + inside[a], b - a + length, a)
+            last = np.append(np.full(len(known), buckets[0] == buckets[-1]), (buckets == buckets[-1])[piece])
+            kept = first[last[first]]
             open_bucket, known, known_ids = buckets[-1], strings[kept], ids[kept]
 
     # Runs that are settled already are spread over the buckets and pass through.
@@ -275,11 +285,12 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     and other columns are left out.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("text_id", F.xxhash64("text"))
-    found = repeated_runs(texts, length).groupBy("doc_id", "text_id")
+    texts = texts.withColumn("text_id", F.hash("text", F.isnull("doc_id")))
+    # A key without nulls lets the join take the runs as they were grouped.
+    key = F.coalesce("doc_id", F.lit(0)).alias("key")
+    found = repeated_runs(texts, length).select(key, "text_id", "start", "size").groupBy("key", "text_id")
     runs = found.agg(F.array_sort(F.collect_list(F.struct("start", "size"))).alias("runs"))
-    same = texts["doc_id"].eqNullSafe(runs["doc_id"]) & (texts["text_id"] == runs["text_id"])
-    joined = texts.join(runs, same, "left").select(texts["doc_id"], "text", "runs")
+    joined = texts.select("*", key).join(runs, ["key", "text_id"], "left").select("doc_id", "text", "runs")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -73,6 +73,16 @@ def test_suffix_dedup_matches_brute_force(docs, none):
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_suffix_dedup_only_sorts_what_documents_share(spark):
+    def shared(*texts: str) -> bool:
+        documents = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "doc_id long, text_id int, text string")
+        return bool(suffix_dedup._shared_samples(documents, 50).any())
+
+    own = "the same words again and again, " * 50
+    assert not shared(own, " ".join(WORDS))
+    assert shared(own, " ".join(WORDS), own[7:60])
+
+
 def test_positional_index_finds_phrases_and_near_ones(spark, docs, none):
     items = [(1, " ".join(WORDS[10:22])), (2, "SHORT!"), (3, None), (4, "absent words"), (5, "w1x7 w3x8")]
     items = spark.createDataFrame(items, "item_id long, text string")
