@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from adlens.sources import tables
 
@@ -118,3 +119,18 @@ def test_upserts_store_few_rows_beside_many(spark, scratch, rewrite_at):
     assert not set(tables.stale_folders(spark, path)) & {f"{path}/_data/_run={run}/dt={day}" for day in live for run in live[day]}
     tables.replace_days(rows({0: "x"}), path, ["p0"])
     assert sorted(r["k"] for r in tables.read_table(spark, path, only=["p0"]).collect()) == [0]
+
+
+def test_few_partitions_are_written_without_sorting(spark, scratch, monkeypatch):
+    limits, write = [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **kwargs):
+        limits.append(int(spark.conf.get(tables.OPEN_FILES_SETTING)))
+        write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before = spark.conf.get(tables.OPEN_FILES_SETTING)
+    for days in (7, 100):
+        tables.replace_table(_rows(spark, 200, days), f"{scratch}/{days}", "dt")
+        assert _keys(spark, f"{scratch}/{days}") == list(range(200))
+    assert limits[0] >= 7 and limits[1] == int(before) == int(spark.conf.get(tables.OPEN_FILES_SETTING))
