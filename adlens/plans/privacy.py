@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.device import is_real_id
+from adlens.operators.dedupe import without_keys
 from adlens.plans.identity import identity_groups, row_identifiers
 from adlens.plans.jobs import build_ods_table, read_ods_table
 from adlens.plans.ods import ods_reference_sql
@@ -73,7 +74,7 @@ def erase_people(spark: SparkSession, users: DataFrame, events: DataFrame, paths
         if not counts:
             continue
         days = [r["day"] for r in counts]
-        kept = tables.read_table(spark, path, only=days).withColumn("id", first).join(erased, "id", "left_anti").drop("id")
+        kept = without_keys(tables.read_table(spark, path, only=days).withColumn("id", first), erased, ["id"]).drop("id")
         tables.replace_days(kept, path, days, partition=partition)
         name = path.rstrip("/").rsplit("/", 1)[-1]
         entry = f"{work.rsplit('-', 1)[-1]}-{name}"

@@ -166,6 +166,31 @@ def test_erasure_follows_long_chains(spark, scratch):
         assert sum(r["rows"] for r in erased.collect()) == 89 and erased.columns == ["table", "day", "rows", "entry"]
 
 
+def test_rows_that_stay_after_an_erasure_are_not_shuffled(spark, scratch, monkeypatch):
+    """Made-up people. Only rows that may have to go are compared with the identifiers, apart from the others."""
+    rows = spark.createDataFrame([(f"u{i}", f"p{i}", "d") for i in range(20)], "uuid string, userid string, dt string")
+    rows = rows.selectExpr("*", *[f"string(null) AS {kind}" for kind in ("imei", "mac", "idfa", "androidid", "openudid")])
+    path, replace, plans = f"{scratch}/ods", tables.replace_days, []
+
+    def replace_days(df, target, *args, **kwargs):
+        if target == path:
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return replace(df, target, *args, **kwargs)
+
+    tables.replace_table(rows, path, "dt")
+    monkeypatch.setattr(tables, "replace_days", replace_days)
+    monkeypatch.setattr(privacy, "identity_groups", lambda _: rows.selectExpr("'userid' AS id_kind", "userid AS id_value", "userid AS group_id"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # as if many people had asked
+    try:
+        privacy.erase_people(spark, rows.where("userid = 'p3'"), rows, {path: "dt"}, f"{scratch}/log")
+    finally:
+        spark.conf.set(limit, before)
+    assert len(plans) == 1 and plans[0].index("Union") < plans[0].index("Join LeftAnti")
+    assert sorted(r["uuid"] for r in tables.read_table(spark, path).collect()) == sorted(f"u{i}" for i in range(20) if i != 3)
+
+
 # ---------------------------------------------------------------- attribution
 
 
